@@ -19,8 +19,11 @@ REJECT_MAX = 10000
 
 def ts_literal(value) -> Column:
     """A zone-less timestamp literal from a ``datetime`` or ISO text."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if not isinstance(value, str):
+        value = value.isoformat(sep=" ")
+    # Text, not a Python datetime: a zone-less value must not pass through any time zone.
     return F.lit(value).cast("timestamp_ntz")
 
 

@@ -16,7 +16,7 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -196,3 +196,55 @@ class VaultStore:
 
     def satellite_rows_of(self, load: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.satellite_path}/load_id={load}").select(*SATELLITE_COLUMNS)
+
+
+def link_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, existing: DataFrame | None,
+                 load_src: str = "s3") -> DataFrame:
+    """Link rows for a run of several nightly loads at once, as if loaded one by one.
+
+    ``staging`` keeps each row's own ``load_dt``.  A new pair is stamped with
+    the first load that brought a qualifying event for it, which is the load
+    that would have inserted it in a load-by-load run.
+    """
+    firsts = (
+        staging.where(F.col("event").isin(*JOIN_EVENTS))
+        .groupBy("user_id", "group_id")
+        .agg(F.min("load_dt").alias("load_dt"))
+    )
+    keyed = pair_hub_keys(firsts, h_users, h_groups)
+    rows = keyed.groupBy("hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt"))
+    if existing is not None:
+        rows = rows.join(existing.select("hk_user_id", "hk_group_id"), ["hk_user_id", "hk_group_id"], "left_anti")
+    return rows.select(
+        hash_key("hk_user_id", "hk_group_id").alias(LINK_KEY), "hk_user_id", "hk_group_id", "load_dt",
+        F.lit(load_src).alias("load_src"),
+    )
+
+
+def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame,
+                      existing: DataFrame | None, load_src: str = "s3") -> DataFrame:
+    """Satellite rows for a run of several nightly loads, as if loaded one by one.
+
+    ``link`` holds every pair linked so far with the ``load_dt`` that linked
+    it.  A staged row is kept when its pair was linked at or before its own
+    load.  A row with a non-NULL event and time is inserted only at the first
+    load that carries its (link, event, time) key, all copies of that load
+    included, and only when the key is not already stored; rows with a NULL
+    event or time are inserted every time, as plain equality never matches them.
+    """
+    pairs = pair_hub_keys(staging.select("user_id", "group_id").distinct(), h_users, h_groups)
+    linked = link.select(LINK_KEY, "hk_user_id", "hk_group_id", F.col("load_dt").alias("_linked_at"))
+    keys = pairs.join(linked, ["hk_user_id", "hk_group_id"]).select("user_id", "group_id", LINK_KEY, "_linked_at")
+    rows = (
+        staging.join(keys, ["user_id", "group_id"])
+        .where(F.col("load_dt") >= F.col("_linked_at"))
+        .select(LINK_KEY, "user_id_from", "event", F.col("datetime").alias("event_dt"), "load_dt")
+    )
+    comparable = F.col("event").isNotNull() & F.col("event_dt").isNotNull()
+    first_load = F.min("load_dt").over(Window.partitionBy(LINK_KEY, "event", "event_dt"))
+    rows = rows.withColumn("_first", F.when(comparable, first_load)).where(
+        F.col("_first").isNull() | (F.col("load_dt") == F.col("_first"))
+    )
+    if existing is not None:
+        rows = _anti_on_history(rows, existing, null_safe=False)
+    return rows.select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src"))
