@@ -36,6 +36,9 @@ def clean_event(c: Column | str = "event", allowed=VALID_EVENTS) -> Column:
     """Cleaned event: stripped, lower-cased, and NULL unless it is a valid event.
 
     Look-alike letters from other scripts and full-width forms stay different
-    from the Latin word, so they become NULL.
+    from the Latin word, so they become NULL.  One regular-expression pass
+    strips and matches at once, which keeps generated code small.
     """
-    return restrict(normalize(c), allowed)
+    words = "|".join(allowed)
+    kept = F.regexp_extract(F.lower(_col(c)), rf"(?U)^\s*({words})\s*$", 1)
+    return F.nullif(kept, F.lit(""))
