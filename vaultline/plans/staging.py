@@ -12,6 +12,7 @@ from vaultline.operators import staging as stg
 from vaultline.operators.tiers import with_tier, write_clustered, write_tiered
 from vaultline.plans.common import RUN_SOURCE, tables
 from vaultline.plans.sql import CLEAN_LOG, STAGING, clean_event_sql
+from vaultline.sources.csv import read_csv, write_csv
 from vaultline.session import work_dir
 
 # The delivery the staging-load job loads, and the as-of date of the tier jobs.
@@ -312,3 +313,16 @@ t AS (SELECT *, load_dt > min(load_dt) OVER (PARTITION BY group_id, user_id, use
 SELECT load_dt, sum(n)::BIGINT AS rows, sum(CASE WHEN r THEN n ELSE 0 END)::BIGINT AS redelivered_rows,
        (sum(n) - count(*))::BIGINT AS repeated_in_load
 FROM t GROUP BY load_dt"""
+
+
+LOG_SCHEMA = "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz"
+
+
+def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned log as normalised headerless CSV and read it back."""
+    path = work_dir(spark, "csv_roundtrip") + "/group_log_csv"
+    write_csv(stg.clean_events(tables(spark, tables_dir).group_log), path)
+    return read_csv(spark, path, LOG_SCHEMA)
+
+
+CSV_ROUNDTRIP_SQL = f"""WITH {CLEAN_LOG} SELECT group_id, user_id, user_id_from, event, datetime FROM clean_log"""

@@ -137,3 +137,32 @@ SCRUBBED_PATTERN = TIMESTAMP_PATTERN.replace("[ T]", " ")
 
 def parse_scrubbed(c: Column) -> Column:
     return F.when(c.rlike(SCRUBBED_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+# Layout of timestamps in normalised CSV files: full microsecond precision, no zone.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def write_csv(df: DataFrame, path: str, columns=CSV_COLUMNS) -> None:
+    """Normalised CSV: UTF-8, no header, fixed column order, NULL as an empty field."""
+    (
+        df.select(*columns)
+        .write.mode("overwrite")
+        .option("header", "false")
+        .option("nullValue", "")
+        .option("encoding", "UTF-8")
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(path)
+    )
+
+
+def read_csv(spark, path: str, schema: str) -> DataFrame:
+    """Read normalised CSV with a declared schema (never inferred); empty fields are NULL."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("nullValue", "")
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
