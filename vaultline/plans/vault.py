@@ -207,6 +207,12 @@ GROUP BY group_id, user_id
 HAVING count(*) FILTER (WHERE event IN ('add', 'create')) = 0"""
 
 
+STAGING_SCHEMA = (
+    "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz, "
+    "load_dt timestamp_ntz, load_src string"
+)
+
+
 class RefreshState:
     """The refresh's stored tables and its record of completed loads."""
 
@@ -225,7 +231,7 @@ class RefreshState:
 
 
 def vault_refresh_run(
-    spark: SparkSession, t, root: str, loads_per_run: int = 64, cohort_size: int = 10
+    spark: SparkSession, t, root: str, loads_per_run: int = 128, cohort_size: int = 10
 ) -> DataFrame:
     """Run the log as successive nightly loads, then return the conversion report.
 
@@ -252,8 +258,10 @@ def vault_refresh_run(
             "load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss"))
         (staging.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(state.staging_path))
-        ids = [load_id(x) for x in chunk]
-        stored = spark.read.parquet(state.staging_path).where(F.col("load_id").isin(ids)).select(*STAGING_COLUMNS)
+        # Read back only this run's partitions, schema given: no listing or inference of older loads.
+        paths = [f"{state.staging_path}/load_id={load_id(x)}" for x in chunk]
+        stored = (spark.read.schema(STAGING_SCHEMA).option("basePath", state.staging_path).parquet(*paths)
+                  .select(*STAGING_COLUMNS))
         link_new = vault.link_by_load(stored, t.h_users, t.h_groups, state.store.link(exclude_load=run))
         state.store._write(link_new, state.store.link_path, run)
         sat_new = vault.satellite_by_load(
