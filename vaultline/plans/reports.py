@@ -6,18 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import reports as rep
-from vaultline.plans.common import link_of, satellite_of, staging_of, tables
+from vaultline.operators.staging import staged
+from vaultline.plans.common import link_of, satellite_of, tables
 from vaultline.plans.sql import AUTHORS, COHORT, HUBS, LINK, SATELLITE, STAGING, percent_sql
 
 
-def _cohort_scope(spark, tables_dir):
+def _cohort_scope(spark, tables_dir, k: int = 10):
+    """The cohort, materialised once, and the part of the staged log that concerns it.
+
+    The cohort has at most ``k`` rows, so it is collected and turned into
+    literal ``IN`` filters that Parquet evaluates inside the scan; every later
+    use reads the same ten groups instead of recomputing the top-k.
+    """
     t = tables(spark, tables_dir)
-    cohort = rep.oldest_groups(t.h_groups, 10)
-    # Only the cohort's rows of the log are needed to build its part of the link.
-    staging = staging_of(t, cohort)
+    rows = rep.oldest_groups(t.h_groups, k).collect()
+    cohort = spark.createDataFrame(rows, "hk_group_id bigint, group_id bigint, registration_dt timestamp_ntz, "
+                                         "cohort_rank int")
+    staging = staged(t.group_log.where(F.col("group_id").isin([r.group_id for r in rows])))
     return t, cohort, staging
 
 
+def _cohort_dialogs(t, cohort: DataFrame) -> DataFrame:
+    keys = [r.hk_group_id for r in cohort.select("hk_group_id").collect()]
+    return t.l_groups_dialogs.where(F.col("hk_group_id").isin(keys))
+
+
 def oldest_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten earliest-registered groups with their rank."""
     t = tables(spark, tables_dir)
@@ -64,7 +77,8 @@ SELECT hk_group_id, cnt_added_users FROM members ORDER BY cnt_added_users DESC,
 def group_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: for the ten oldest groups, distinct authors as a percentage of linked members."""
     t, cohort, staging = _cohort_scope(spark, tables_dir)
-    return rep.group_conversion(cohort, link_of(t, staging), t.l_groups_dialogs, t.l_user_message)
+    dialogs = _cohort_dialogs(t, cohort)
+    return rep.group_conversion(cohort, link_of(t, staging), dialogs, t.l_user_message)
 
 
 def group_conversion_added_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +86,7 @@ def group_conversion_added_only(spark: SparkSession, tables_dir: str) -> DataFra
     t, cohort, staging = _cohort_scope(spark, tables_dir)
     link = link_of(t, staging)
     sat = satellite_of(t, staging, link)
-    return rep.group_conversion(cohort, link, t.l_groups_dialogs, t.l_user_message, sat, members="added")
+    return rep.group_conversion(cohort, link, _cohort_dialogs(t, cohort), t.l_user_message, sat, members="added")
 
 
 _CONVERSION_SELECT = f"""SELECT m.hk_group_id, m.cnt_added_users,
