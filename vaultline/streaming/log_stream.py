@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.calendar import utc_instant, utc_wall_clock
 from vaultline.operators import vault
@@ -30,7 +31,7 @@ HOURLY_SCHEMA = (
 COUNTS_SCHEMA = "hk_group_id bigint, members bigint, updated_at timestamp_ntz"
 
 
-def read_log_stream(spark: SparkSession, folder: str, loads_per_batch: int = 64) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, loads_per_batch: int = 128) -> DataFrame:
     """The log folder as a stream; files are taken oldest first, ``loads_per_batch`` per micro-batch."""
     return (
         spark.readStream.schema(LOG_SCHEMA)
@@ -54,22 +55,32 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, horizon_days
     """Emit each event (cleaned) on its first arrival; returns all emissions.
 
     An event is remembered while its time is within ``horizon_days`` of the
-    newest time seen in earlier batches; only that slice of the emitted table
-    is read to recognise repeats, so the state a batch consults stays bounded
-    by the horizon.  Rows without a time are deduplicated within their own
-    load only.
+    newest time seen in earlier batches.  Emissions are stored partitioned by
+    event day and batch, so a batch reads only the days inside the horizon
+    (partition pruning): the state it consults stays bounded however long the
+    stream runs.  Rows without a time are deduplicated within their own load.
     """
-    out = BatchTable(spark, f"{root}/emitted", DEDUP_SCHEMA)
+    emitted = f"{root}/emitted"
+    schema = DEDUP_SCHEMA + ", event_day date, batch_id int"
     seen_max = BatchTable(spark, f"{root}/_newest", "newest timestamp_ntz")
 
+    def read(exclude: int, since=None) -> DataFrame:
+        try:
+            df = spark.read.schema(schema).parquet(emitted)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        df = df.where(F.col("batch_id") != exclude)
+        if since is not None:
+            df = df.where(F.col("event_day") >= since)
+        return df
+
     def step(batch: DataFrame, batch_id: int) -> None:
         ev = clean_events(batch).select(*LOG_COLUMNS, "load_dt")
         scope = F.when(F.col("datetime").isNull(), F.col("load_dt"))
         first = ev.groupBy(*LOG_COLUMNS, scope.alias("_scope")).agg(F.min("load_dt").alias("first_load_dt"))
         newest = seen_max.read(exclude=batch_id).agg(F.max("newest")).first()[0]
-        earlier = out.read(exclude=batch_id).where(F.col("datetime").isNotNull())
-        if newest is not None:
-            earlier = earlier.where(F.col("datetime") >= ts_literal(newest) - F.expr(f"INTERVAL {horizon_days} DAYS"))
+        since = None if newest is None else F.date_sub(F.to_date(ts_literal(newest)), horizon_days)
+        earlier = read(batch_id, since).where(F.col("event_day").isNotNull())
         e = earlier.select(*[F.col(c).alias(f"_{c}") for c in LOG_COLUMNS])
         cond = None
         for c in LOG_COLUMNS:
@@ -77,11 +88,14 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, horizon_days
             cond = part if cond is None else cond & part
         timed = first.where(F.col("datetime").isNotNull()).join(e, cond, "left_anti")
         untimed = first.where(F.col("datetime").isNull())
-        out.write(timed.unionByName(untimed).select(*LOG_COLUMNS, "first_load_dt"), batch_id)
+        new = timed.unionByName(untimed).select(*LOG_COLUMNS, "first_load_dt")
+        (new.withColumns({"event_day": F.to_date("datetime"), "batch_id": F.lit(batch_id)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_day", "batch_id").parquet(emitted))
         seen_max.write(batch.agg(F.max("datetime").alias("newest")), batch_id)
 
     run_to_end(_start(stream, step, f"{root}/_checkpoint"))
-    return out.read()
+    return spark.read.schema(schema).parquet(emitted).select(*LOG_COLUMNS, "first_load_dt")
 
 
 def hourly_activity_stream(spark: SparkSession, stream: DataFrame, root: str, max_late_days: int = 2,
