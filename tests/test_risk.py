@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from vaultline.operators import membership as mem
 from vaultline.operators import risk
 from vaultline.plans import risk as job
 from vaultline.plans.common import tables
+from vaultline.session import work_dir
 
 
 def test_time_held_out_auc(spark, sf_mid):
     feats, _, as_of = job.risk_inputs(spark, sf_mid)
     lab = risk.labelled(feats, as_of)
     cut = F.lit("2023-09-01").cast("date")
-    model = risk.fit(lab.where(F.col("snap") < cut))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(lab.where(F.col("snap") >= cut)))
-    assert auc > 0.65
+    model = risk.fit(lab.where(F.col("snap") < cut), work_dir(spark, "risk-test") + "/model")
+    held_out = risk.risk_scores(model, lab.where(F.col("snap") >= cut)).select("risk", "label").collect()
+    assert auc([r.risk for r in held_out], [r.label for r in held_out]) > 0.65
+
+
+def auc(scores, labels):
+    """Area under the ROC curve as the Mann-Whitney rank statistic (ties get average ranks)."""
+    order = sorted(range(len(scores)), key=lambda i: scores[i])
+    ranks = [0.0] * len(scores)
+    i = 0
+    while i < len(order):
+        j = i
+        while j + 1 < len(order) and scores[order[j + 1]] == scores[order[i]]:
+            j += 1
+        for k in range(i, j + 1):
+            ranks[order[k]] = (i + j) / 2 + 1
+        i = j + 1
+    pos = sum(1 for x in labels if x == 1.0)
+    neg = len(labels) - pos
+    rank_sum = sum(r for r, y in zip(ranks, labels) if y == 1.0)
+    return (rank_sum - pos * (pos + 1) / 2) / (pos * neg)
 
 
 def test_scores_every_open_spell(spark, sf_small):

@@ -80,13 +80,19 @@ def labelled(features: DataFrame, as_of, horizon_days: int = HORIZON_DAYS) -> Da
     return features.where(left | (horizon_end <= ts_literal(as_of))).withColumn("label", left.cast("double"))
 
 
-def fit(train: DataFrame) -> PipelineModel:
+def fit(train: DataFrame, path: str) -> PipelineModel:
+    """Fit the pipeline, store it at ``path`` and return the stored model.
+
+    Scoring uses the reloaded model, which carries no training summary (and
+    so no reference to the training data or its session).
+    """
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(train)
+    Pipeline(stages=stages).fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def risk_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from vaultline.operators import messages as msg
 from vaultline.operators import risk
 from vaultline.operators.vault import group_hub, user_hub
 from vaultline.plans.common import tables
+from vaultline.session import work_dir
 
 
 def member_messages(t) -> DataFrame:
@@ -41,7 +42,7 @@ def risk_inputs(spark: SparkSession, tables_dir: str):
 def leave_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk that each current member leaves their group within 30 days."""
     feats, now_feats, as_of = risk_inputs(spark, tables_dir)
-    model = risk.fit(risk.labelled(feats, as_of))
+    model = risk.fit(risk.labelled(feats, as_of), work_dir(spark, "leave_risk_model") + "/model")
     scored = risk.risk_scores(model, now_feats)
     return scored.select(
         "group_id", "user_id", "spell_start", "tenure_days", F.col("user_msgs").alias("messages_last_month"),
