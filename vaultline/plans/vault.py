@@ -258,10 +258,9 @@ def vault_refresh_run(
             "load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss"))
         (staging.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(state.staging_path))
-        # Read back only this run's partitions, schema given: no listing or inference of older loads.
-        paths = [f"{state.staging_path}/load_id={load_id(x)}" for x in chunk]
-        stored = (spark.read.schema(STAGING_SCHEMA).option("basePath", state.staging_path).parquet(*paths)
-                  .select(*STAGING_COLUMNS))
+        # The vault loads take the same staged rows (recomputed from the delivery, pushed-down
+        # filter on load_dt) rather than listing the run's staging partitions again.
+        stored = staging.select(*STAGING_COLUMNS)
         link_new = vault.link_by_load(stored, t.h_users, t.h_groups, state.store.link(exclude_load=run))
         state.store._write(link_new, state.store.link_path, run)
         sat_new = vault.satellite_by_load(
