@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.keys import hash_key
+from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import with_lineage
 
 LINK_KEY = "hk_l_user_group_activity"
@@ -53,8 +54,13 @@ def joined_pairs(staging: DataFrame, events=JOIN_EVENTS) -> DataFrame:
 
 
 def pair_hub_keys(pairs: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
-    """Attach both hub keys to id pairs; pairs unknown to either hub are dropped."""
-    return pairs.join(user_hub(h_users), "user_id").join(group_hub(h_groups), "group_id")
+    """Attach both hub keys to id pairs; pairs unknown to either hub are dropped.
+
+    The group lookup is salted by user: a group holding a large share of all
+    pairs is spread over many tasks (see ``operators.skew``).
+    """
+    with_user = pairs.join(user_hub(h_users), "user_id")
+    return salted_lookup(with_user, group_hub(h_groups), ["group_id"], ["user_id"])
 
 
 def link_candidates(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:

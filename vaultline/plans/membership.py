@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import membership as mem
 from vaultline.operators import messages as msg
+from vaultline.operators.skew import salted_lookup
 from vaultline.operators.vault import group_hub, user_hub
 from vaultline.plans.common import tables
 from vaultline.plans.sql import clean_event_sql
@@ -137,7 +138,7 @@ def time_to_first_message(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("group_id", "user_id")
         .agg(F.min("datetime").alias("first_join_dt"))
     )
-    keyed = joins.join(user_hub(t.h_users), "user_id").join(group_hub(t.h_groups), "group_id")
+    keyed = salted_lookup(joins.join(user_hub(t.h_users), "user_id"), group_hub(t.h_groups), ["group_id"], ["user_id"])
     firsts = msg.first_messages(msg.group_messages(t.l_groups_dialogs, t.l_user_message, t.h_dialogs))
     both = keyed.join(firsts, ["hk_group_id", "hk_user_id"])
     return both.select(

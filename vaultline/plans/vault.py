@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from vaultline.operators import reports as rep
 from vaultline.operators import vault
+from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import STAGING_COLUMNS, load_id, staged, ts_literal
 from vaultline.plans.common import RUN_SOURCE, RUN_TIME, link_of, staging_of, tables
 from vaultline.plans.sql import HUBS, LINK, SATELLITE, STAGING, clean_event_sql, hash_key_sql
@@ -141,7 +142,7 @@ def _known_flags(t) -> DataFrame:
     groups = t.h_groups.select("group_id").distinct().withColumn("group_known", F.lit(True))
     return (
         pairs.join(users, "user_id", "left")
-        .join(groups, "group_id", "left")
+        .transform(lambda df: salted_lookup(df, groups, ["group_id"], ["user_id"], how="left"))
         .withColumn("user_known", F.coalesce("user_known", F.lit(False)))
         .withColumn("group_known", F.coalesce("group_known", F.lit(False)))
     )
@@ -193,7 +194,7 @@ def leave_only_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         per_pair.where(F.col("_joins") == 0)
         .join(users, "user_id", "left_semi")
-        .join(groups, "group_id", "left_semi")
+        .transform(lambda df: salted_lookup(df, groups, ["group_id"], ["user_id"], how="left_semi"))
         .select("group_id", "user_id", "leave_events", "other_events", "last_event_dt")
     )
 
