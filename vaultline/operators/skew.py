@@ -25,3 +25,18 @@ def salted_lookup(big: DataFrame, small: DataFrame, keys: list[str], spread_by:
     b = big.withColumn("_salt", salt)
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return b.join(s, keys + ["_salt"], how).drop("_salt")
+
+
+# Largest side, in rows, that the jobs broadcast after counting it (small rows: ids, offsets, flags).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Checkpoint ``df``, count it, and mark it for broadcast only when it has at most ``max_rows`` rows.
+
+    For sides whose size follows the input (one row per file or per split):
+    below the bound the large side never moves; above it the join falls back
+    to a shuffle join, planned adaptively.
+    """
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultline.operators import vault
 from vaultline.operators.staging import staged
@@ -18,12 +17,9 @@ def tables(spark: SparkSession, tables_dir: str) -> SourceTables:
     return SourceTables(spark, tables_dir)
 
 
-def staging_of(t: SourceTables, groups: DataFrame | None = None) -> DataFrame:
-    """Staged log; with ``groups`` (bounded, has ``group_id``) only those groups' rows."""
-    s = staged(t.group_log)
-    if groups is not None:
-        s = s.join(F.broadcast(groups.select("group_id")), "group_id", "left_semi")
-    return s
+def staging_of(t: SourceTables) -> DataFrame:
+    """The staged log: rows with both ids, event cleaned, repeats kept."""
+    return staged(t.group_log)
 
 
 def link_of(t: SourceTables, staging: DataFrame | None = None, load_dt=RUN_TIME) -> DataFrame:

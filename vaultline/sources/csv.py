@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.parse import TIMESTAMP_PATTERN, parse_long, parse_timestamp
 from vaultline.functions.text import clean_event, strip_unicode
+from vaultline.operators.skew import broadcast_if_small
 
 # Column order of the log's CSV files.
 CSV_COLUMNS = ["group_id", "user_id", "user_id_from", "event", "datetime"]
@@ -117,7 +118,7 @@ def header_names(text_lines: DataFrame) -> DataFrame:
 def parse_by_name(text_lines: DataFrame) -> DataFrame:
     """Parse files whose first line names the five columns in any order; fields taken by name."""
     heads = header_names(text_lines)
-    df = data_lines(text_lines).join(F.broadcast(heads), "file_key")
+    df = data_lines(text_lines).join(broadcast_if_small(heads), "file_key")
     df = field_columns(df, [f"f{i}" for i in range(len(CSV_COLUMNS))])
     values = F.array(*[F.col(f"_f{i}") for i in range(len(CSV_COLUMNS))])
     df = df.withColumn("_values", values).withColumns({
