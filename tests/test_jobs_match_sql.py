@@ -55,6 +55,7 @@ JOBS = [
     (membership.daily_group_activity, membership.DAILY_GROUP_ACTIVITY_SQL),
     (membership.daily_active_authors, membership.DAILY_ACTIVE_AUTHORS_SQL),
     (membership.time_to_first_message, membership.TIME_TO_FIRST_MESSAGE_SQL),
+    (membership.member_engagement_monthly, membership.MEMBER_ENGAGEMENT_MONTHLY_SQL),
 ]
 
 

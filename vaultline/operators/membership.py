@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.operators.staging import clean_events, has_keys
+from vaultline.operators.reports import rounded_percent
+from vaultline.operators.staging import clean_events, has_keys, ts_literal
 
 PAIR = ["group_id", "user_id"]
 JOINS = ("add", "create")
@@ -137,3 +138,31 @@ def daily_activity(log: DataFrame) -> DataFrame:
         F.count_if(e == "leave").alias("leaves"),
         F.count_distinct("user_id").alias("distinct_users"),
     )
+
+
+def monthly_engagement(spell_rows: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+    """Per group and month: active members, posting members, joins, leaves and the posting share.
+
+    A member is active in every month their spell overlaps (open spells run to
+    ``as_of``); a posting member is an active member who wrote in the group that
+    month (``messages``: ``group_id, user_id, message_ts``).  Everything is keyed
+    by (group, month) or (group, user, month), so a hot group is counted by many
+    tasks before the final per-group sums.
+    """
+    end = F.coalesce(F.col("spell_end"), ts_literal(as_of))
+    months = F.sequence(F.trunc("spell_start", "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+    active = spell_rows.select(*PAIR, F.explode(months).alias("month")).distinct()
+    posted = messages.select(*PAIR, F.trunc("message_ts", "month").alias("month")).distinct()
+    flagged = active.join(posted.withColumn("_posted", F.lit(True)), [*PAIR, "month"], "left")
+    members = flagged.groupBy("group_id", "month").agg(
+        F.count(F.lit(1)).alias("active_members"), F.count("_posted").alias("posting_members"))
+    joins = spell_rows.groupBy("group_id", F.trunc("spell_start", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("joins"))
+    leaves = spell_rows.where(F.col("spell_end").isNotNull()).groupBy(
+        "group_id", F.trunc("spell_end", "month").alias("month")).agg(F.count(F.lit(1)).alias("leaves"))
+    out = (
+        members.join(joins, ["group_id", "month"], "left")
+        .join(leaves, ["group_id", "month"], "left")
+        .fillna(0, ["joins", "leaves"])
+    )
+    return out.withColumn("posting_share", rounded_percent("posting_members", "active_members"))

@@ -10,6 +10,7 @@ from vaultline.operators import messages as msg
 from vaultline.operators.skew import salted_lookup
 from vaultline.operators.vault import group_hub, user_hub
 from vaultline.plans.common import tables
+from vaultline.plans.risk import member_messages
 from vaultline.plans.sql import clean_event_sql
 
 _VALID = f"""valid AS (
@@ -157,3 +158,40 @@ f AS (SELECT hk_group_id, hk_user_id, min(message_ts) AS first_message_ts FROM g
 SELECT k.group_id, k.user_id, k.first_join_dt, f.first_message_ts,
        date_diff('microsecond', k.first_join_dt, f.first_message_ts) / 3600000000.0 AS hours
 FROM k JOIN f ON k.hk_group_id = f.hk_group_id AND k.hk_user_id = f.hk_user_id"""
+
+
+def member_engagement_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group and month: active and posting members, joins, leaves, and the posting share."""
+    t = tables(spark, tables_dir)
+    # One value: the newest event time, where open spells end.
+    as_of = t.group_log.agg(F.max("datetime")).first()[0]
+    return mem.monthly_engagement(mem.spells(t.group_log), member_messages(t), as_of).select(
+        "group_id", "month", "active_members", "posting_members", "joins", "leaves", "posting_share")
+
+
+MEMBER_ENGAGEMENT_MONTHLY_SQL = f"""WITH {_SPELLS},
+as_of AS (SELECT max(datetime) AS t FROM group_log),
+active AS (
+  SELECT DISTINCT group_id, user_id, CAST(m AS DATE) AS month
+  FROM (SELECT group_id, user_id, unnest(generate_series(date_trunc('month', spell_start),
+          date_trunc('month', coalesce(spell_end, (SELECT t FROM as_of))), INTERVAL 1 MONTH)) AS m FROM spells)),
+gm AS (
+  SELECT DISTINCT g.group_id, u.user_id, CAST(date_trunc('month', m.message_ts) AS DATE) AS month
+  FROM (SELECT DISTINCT hk_group_id, hk_message_id FROM l_groups_dialogs) d
+  JOIN (SELECT DISTINCT hk_message_id, message_ts FROM h_dialogs) m ON d.hk_message_id = m.hk_message_id
+  JOIN (SELECT DISTINCT hk_message_id, hk_user_id FROM l_user_message) a ON d.hk_message_id = a.hk_message_id
+  JOIN (SELECT DISTINCT user_id, hk_user_id FROM h_users) u ON a.hk_user_id = u.hk_user_id
+  JOIN (SELECT DISTINCT group_id, hk_group_id FROM h_groups) g ON d.hk_group_id = g.hk_group_id),
+mem AS (
+  SELECT a.group_id, a.month, count(*) AS active_members, count(gm.user_id) AS posting_members
+  FROM active a LEFT JOIN gm ON a.group_id = gm.group_id AND a.user_id = gm.user_id AND a.month = gm.month
+  GROUP BY 1, 2),
+j AS (SELECT group_id, CAST(date_trunc('month', spell_start) AS DATE) AS month, count(*) AS joins FROM spells GROUP BY 1, 2),
+l AS (SELECT group_id, CAST(date_trunc('month', spell_end) AS DATE) AS month, count(*) AS leaves FROM spells
+      WHERE spell_end IS NOT NULL GROUP BY 1, 2)
+SELECT mem.group_id, mem.month, active_members, posting_members, coalesce(joins, 0) AS joins,
+       coalesce(leaves, 0) AS leaves,
+       CASE WHEN active_members > 0 THEN ((20000 * posting_members + active_members) // (2 * active_members))::DOUBLE / 100
+            ELSE 0.0 END AS posting_share
+FROM mem LEFT JOIN j ON mem.group_id = j.group_id AND mem.month = j.month
+LEFT JOIN l ON mem.group_id = l.group_id AND mem.month = l.month"""
