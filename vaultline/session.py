@@ -7,15 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on; each is applied only when the session leaves it unset.
-RECOMMENDED_SQL_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -47,10 +38,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     ensure_checkpoint_dir(spark)
     return f"{shared_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Enable adaptive execution features the jobs assume, where the session leaves them unset."""
-    for key, value in RECOMMENDED_SQL_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
