@@ -201,3 +201,14 @@ def test_file_fixtures(spark):
     assert len(rows) == 10 and rows[2].line == "x" * 200 + "..." and prev.count() == 12
     with pytest.raises(jobs.MissingFilesError):
         jobs.file_arrival_check(files)
+
+
+def test_staging_sample_order(spark, odd_dir):
+    from vaultline.plans import staging
+
+    rows = staging.staging_sample(spark, odd_dir).collect()
+    assert len(rows) == 5 and all(r.group_id is not None and r.user_id is not None for r in rows)
+    keys = [(r.load_dt, r.group_id, r.user_id, r.datetime is None, r.datetime) for r in rows]
+    assert keys == sorted(keys)
+    first_load = spark.read.parquet(f"{odd_dir}/group_log.parquet").agg(F.min("load_dt")).first()[0]
+    assert rows[0].load_dt == first_load

@@ -73,3 +73,13 @@ def test_similar_groups_recall(spark, sf_mid):
     strong = [p for p, j in exact.items() if j >= 0.6]
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
     assert all(exact[p] >= 0.4 and abs(j - exact[p]) <= 0.1 for p, j in got.items())
+
+
+def test_approx_profile_within_two_percent(spark, sf_mid):
+    from vaultline.plans import staging
+
+    exact = staging.staging_profile(spark, sf_mid).first()
+    est = staging.approx_staging_profile(spark, sf_mid).first()
+    assert est.total_events == exact.total_events
+    assert abs(est.unique_groups_estimate - exact.unique_groups) <= 0.02 * exact.unique_groups
+    assert abs(est.unique_users_estimate - exact.unique_users) <= 0.02 * exact.unique_users
