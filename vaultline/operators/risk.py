@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import ts_literal
 
 FEATURES = ["log_tenure", "prior_spells", "log_group_size", "log_user_groups", "log_user_msgs", "log_group_msgs",
@@ -53,13 +54,10 @@ def snapshot_features(snaps: DataFrame, msgs: DataFrame) -> DataFrame:
     group_size = snaps.groupBy("group_id", "snap").agg(F.count(F.lit(1)).alias("group_size"))
     user_groups = snaps.groupBy("user_id", "snap").agg(F.count(F.lit(1)).alias("user_groups"))
     group_msgs = msgs.groupBy("group_id", "snap").agg(F.sum("user_msgs").alias("group_msgs"))
-    f = (
-        snaps.join(group_size, ["group_id", "snap"], "left")
-        .join(user_groups, ["user_id", "snap"], "left")
-        .join(msgs, ["group_id", "user_id", "snap"], "left")
-        .join(group_msgs, ["group_id", "snap"], "left")
-        .fillna(0, ["user_msgs", "group_msgs"])
-    )
+    # Per-group totals are joined with salted lookups: one group may hold a large share of members.
+    f = salted_lookup(snaps, group_size, ["group_id", "snap"], ["user_id"], how="left")
+    f = f.join(user_groups, ["user_id", "snap"], "left").join(msgs, ["group_id", "user_id", "snap"], "left")
+    f = salted_lookup(f, group_msgs, ["group_id", "snap"], ["user_id"], how="left").fillna(0, ["user_msgs", "group_msgs"])
     tenure = F.datediff(F.col("snap"), F.to_date("spell_start"))
     return f.withColumns({
         "tenure_days": tenure,
