@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.conftest import bag
+from tests.feeds import write_loads
 from vaultline.operators.staging import ts_literal
 from vaultline.plans import vault as vault_jobs
 from vaultline.plans.common import link_of, tables
@@ -45,28 +45,17 @@ def test_refresh_resumes_without_duplicates(spark, sf_small):
     assert report.count() == 10
 
 
-def _write_loads(log, folder, loads, part, start):
-    """One file per load under ``folder/part``, modification times in load order after ``start``."""
-    path = os.path.join(folder, part)
-    chosen = log.where(F.col("load_dt").isin([ts_literal(x) for x in loads]))
-    (chosen.withColumn("load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss"))
-     .repartition("load_id").write.partitionBy("load_id").parquet(path))
-    for i, d in enumerate(sorted(x for x in os.listdir(path) if x.startswith("load_id="))):
-        for name in os.listdir(os.path.join(path, d)):
-            os.utime(os.path.join(path, d, name), (start + i, start + i))
-
-
 def test_stream_restarts_from_checkpoint(spark, sf_small):
     t = tables(spark, sf_small)
     loads = [r.load_dt for r in t.group_log.select("load_dt").distinct().orderBy("load_dt").collect()]
     feed = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="stream-")
     half = len(loads) // 2
-    _write_loads(t.group_log, feed, loads[:half], "a", 1_700_000_000)
+    write_loads(t.group_log, feed, loads[:half], "a", 1_700_000_000)
     vs = ls.VaultStream(spark, root, t.h_users, t.h_groups)
     vs.run(ls.read_log_stream(spark, feed, loads_per_batch=200))
     first = vs.link.read().count()
-    _write_loads(t.group_log, feed, loads[half:], "b", 1_700_100_000)
+    write_loads(t.group_log, feed, loads[half:], "b", 1_700_100_000)
     vs.run(ls.read_log_stream(spark, feed, loads_per_batch=200))
     link = vs.link.read()
     assert 0 < first < link.count() == link.select("hk_user_id", "hk_group_id").distinct().count()

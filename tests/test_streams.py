@@ -7,17 +7,18 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import bag
-from tests.test_restart import _write_loads
+from tests.feeds import write_loads
 from vaultline.operators.staging import clean_events
 from vaultline.plans.common import tables
 from vaultline.plans.staging import lateness_days
 from vaultline.streaming import log_stream as ls
 
+
 def _feed(t, loads, parts):
     feed = tempfile.mkdtemp(prefix="feed-")
     step = len(loads) // len(parts) + 1
     for i, name in enumerate(parts):
-        _write_loads(t.group_log, feed, loads[i * step:(i + 1) * step], name, 1_700_000_000 + 100_000 * i)
+        write_loads(t.group_log, feed, loads[i * step:(i + 1) * step], name, 1_700_000_000 + 100_000 * i)
     return feed
 
 
@@ -43,9 +44,9 @@ def test_dedup_restart_neither_repeats_nor_loses(spark, sf_small):
     feed = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="dedup-")
     half = len(loads) // 2
-    _write_loads(t.group_log, feed, loads[:half], "a", 1_700_000_000)
+    write_loads(t.group_log, feed, loads[:half], "a", 1_700_000_000)
     ls.dedup_stream(spark, ls.read_log_stream(spark, feed, 100), root)
-    _write_loads(t.group_log, feed, loads[half:], "b", 1_700_100_000)
+    write_loads(t.group_log, feed, loads[half:], "b", 1_700_100_000)
     out = ls.dedup_stream(spark, ls.read_log_stream(spark, feed, 100), root)
     log = clean_events(t.group_log)
     timed = log.where(F.col("datetime").isNotNull()).groupBy("group_id", "user_id", "user_id_from", "event",
