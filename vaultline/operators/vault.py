@@ -80,7 +80,8 @@ def link_delta(
     """Link rows to append: qualifying pairs not in ``existing``, stamped with the load."""
     rows = link_candidates(staging, h_users, h_groups)
     if existing is not None:
-        rows = rows.join(existing.select("hk_user_id", "hk_group_id"), ["hk_user_id", "hk_group_id"], "left_anti")
+        stored = relevant_history(existing.select("hk_user_id", "hk_group_id"), rows, ["hk_user_id", "hk_group_id"])
+        rows = rows.join(stored, ["hk_user_id", "hk_group_id"], "left_anti")
     return with_lineage(rows, load_dt, load_src).select(*LINK_COLUMNS)
 
 
@@ -100,7 +101,18 @@ def satellite_rows(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame,
     )
 
 
+def relevant_history(existing: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose keys occur in ``rows``: all an anti join against ``rows`` can match.
+
+    A nightly delta touches few keys; filtering the stored history by a semi join
+    (broadcast by adaptive execution when the delta's keys are small) keeps
+    the rest of the history out of the anti join's shuffle.
+    """
+    return existing.join(rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool) -> DataFrame:
+    existing = relevant_history(existing, rows, [LINK_KEY])
     ex = existing.select(
         F.col(LINK_KEY).alias("_hk"), F.col("event").alias("_event"), F.col("event_dt").alias("_event_dt")
     )
