@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import quality as q
 from vaultline.operators import staging as stg
-from vaultline.operators.tiers import with_tier, write_clustered, write_tiered
+from vaultline.operators.tiers import write_clustered, write_tiered
 from vaultline.plans.common import RUN_SOURCE, tables
 from vaultline.plans.sql import CLEAN_LOG, STAGING, clean_event_sql
 from vaultline.sources.csv import read_csv, write_csv

@@ -11,7 +11,7 @@ from vaultline.operators import vault
 from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import STAGING_COLUMNS, load_id, staged, ts_literal
 from vaultline.plans.common import RUN_SOURCE, RUN_TIME, link_of, staging_of, tables
-from vaultline.plans.sql import HUBS, LINK, SATELLITE, STAGING, clean_event_sql, hash_key_sql
+from vaultline.plans.sql import HUBS, LINK, SATELLITE, STAGING, hash_key_sql
 from vaultline.session import work_dir
 
 # The first of the two runs of the reload jobs takes the log delivered before this time.
