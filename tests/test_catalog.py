@@ -14,14 +14,14 @@ from vaultline.sources import catalog
 
 def test_create_and_insert_with_defaults(spark):
     spec = catalog.TableSpec(
-        name="s_auth_history_" + uuid.uuid4().hex[:8],
-        columns=catalog.S_AUTH_HISTORY.columns,
-        bucket_by=("hk_l_user_group_activity",), buckets=4, sort_by=("load_dt",),
+        name="group_log_" + uuid.uuid4().hex[:8],
+        columns=catalog.GROUP_LOG.columns,
+        bucket_by=("group_id",), buckets=4, sort_by=("datetime",),
     )
     catalog.create_table(spark, spec, tempfile.mkdtemp(prefix="cat-"), replace=True)
-    rows = spark.createDataFrame([(7, None, "add", dt.datetime(2024, 1, 1))],
-                                 "hk_l_user_group_activity long, user_id_from long, event string, event_dt timestamp_ntz")
-    catalog.insert_columns(spark, rows, spec, ["hk_l_user_group_activity", "user_id_from", "event", "event_dt"])
+    rows = spark.createDataFrame([(7, 8, None, "add", dt.datetime(2024, 1, 1))],
+                                 "group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz")
+    catalog.insert_columns(spark, rows, spec, ["group_id", "user_id", "user_id_from", "event", "datetime"])
     got = spark.table(spec.name).first()
     assert got.load_src == "s3" and got.load_dt is not None and got.event == "add"
     comments = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE TABLE {spec.name}").collect()}

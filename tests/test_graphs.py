@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_graphs as B
 from tests.conftest import bag
+from vaultline.operators.graphs import connected_components
 from vaultline.plans import graphs
 
 CASES = ["sf_small", "odd_dir"]
@@ -35,3 +36,9 @@ def test_components(spark, request, which):
     want = B.components(B.log_rows(d))
     got = [tuple(r) for r in graphs.invite_components(spark, d).collect()]
     assert bag(got) == bag(want)
+
+
+def test_unfinished_components_raise(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
+    with pytest.raises(RuntimeError, match="after 1 rounds"):
+        connected_components(chain, max_rounds=1)

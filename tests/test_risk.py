@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vaultline.operators import membership as mem
@@ -43,3 +45,11 @@ def test_scores_every_open_spell(spark, sf_small):
     open_spells = mem.spells(tables(spark, sf_small).group_log).where(F.col("spell_end").isNull())
     assert scored.count() == open_spells.count()
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
+
+
+def test_recent_rejoiner_keeps_earlier_spells(spark):
+    # Made-up spells: the last one began after the newest month start, so no snapshot holds it.
+    day = lambda m, d: dt.datetime(2024, m, d)
+    rows = [(1, 7, day(1, 3), day(1, 20)), (1, 7, day(2, 2), day(2, 9)), (1, 7, day(3, 5), None)]
+    spells = spark.createDataFrame(rows, "group_id long, user_id long, spell_start timestamp_ntz, spell_end timestamp_ntz")
+    assert [r.prior_spells for r in risk.numbered_spells(spells).orderBy("spell_start").collect()] == [0, 1, 2]

@@ -88,6 +88,9 @@ def tree_depths(forest: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             # No chain advanced to a resolved pair: the rest lie on or lead into cycles.
             break
         pending = left
+    else:
+        if pending:
+            raise RuntimeError(f"{pending} pairs are unresolved after {max_rounds} rounds")
     return state.select("group_id", "user_id", "inviter", F.col("depth").cast("int").alias("depth"),
                         F.when(F.col("depth").isNotNull(), F.col("root_user_id")).alias("root_user_id"))
 
@@ -135,6 +138,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"the components still change after {max_rounds} rounds")
     stars = _undirected(e).where(F.col("b") < F.col("a")).groupBy("a").agg(F.min("b").alias("component_id"))
     nodes = _undirected(edges).select(F.col("a").alias("node")).distinct()
     return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select(

@@ -28,16 +28,20 @@ FEATURES = ["log_tenure", "prior_spells", "log_group_size", "log_user_groups", "
 HORIZON_DAYS = 30
 
 
+def numbered_spells(spells: DataFrame) -> DataFrame:
+    """Add ``prior_spells``: how many earlier spells the user had in the group."""
+    earlier = F.row_number().over(Window.partitionBy("group_id", "user_id").orderBy("spell_start")) - 1
+    return spells.withColumn("prior_spells", earlier)
+
+
 def member_months(spells: DataFrame, as_of) -> DataFrame:
-    """One row per spell and month start at which the pair was a member (up to ``as_of``)."""
+    """One row per numbered spell and month start at which the pair was a member (up to ``as_of``)."""
     end = F.coalesce(F.col("spell_end"), ts_literal(as_of))
     first = F.add_months(F.trunc("spell_start", "month"), 1)
     months = F.when(first <= F.to_date(end), F.sequence(first, F.to_date(end), F.expr("INTERVAL 1 MONTH"))).otherwise(
         F.array().cast("array<date>"))
-    n = F.row_number().over(Window.partitionBy("group_id", "user_id").orderBy("spell_start")) - 1
     return (
-        spells.withColumn("prior_spells", n)
-        .select("group_id", "user_id", "spell_start", "spell_end", "prior_spells", F.explode(months).alias("snap"))
+        spells.select("group_id", "user_id", "spell_start", "spell_end", "prior_spells", F.explode(months).alias("snap"))
         .where(F.col("snap").cast("timestamp_ntz") < end)
     )
 

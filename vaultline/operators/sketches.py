@@ -3,10 +3,7 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
   merged from per-partition sketches, so a hot group costs no more than any other.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
-* Heavy hitters use Misra-Gries summaries (Misra and Gries 1982; mergeable by
-  addition, Agarwal et al., "Mergeable Summaries", PODS 2012): each partition
-  keeps at most ``k`` counters in one pass, and the summed summaries
-  under-count any key by at most ``n / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), merged the same way.
 * Similar sets use MinHash (Broder 1997) with locality-sensitive banding, and
   check each candidate pair's Jaccard similarity exactly.
 """
@@ -15,8 +12,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,56 +30,19 @@ def approx_quantiles(df: DataFrame, col: str, quantiles=(0.5, 0.9, 0.99), accura
     )
 
 
-def _prune(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count and drop what reaches zero."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, k: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the non-NULL rows of ``col``: ``col, estimated_rows``.
 
-    One pass: every partition streams its rows through a Misra-Gries summary of
-    ``k`` counters (default ``4 / share``) and also reports its row count.  The
-    summaries are summed per key, which under-counts by at most ``T / (k + 1)``
-    for ``T`` rows in all; keys whose estimate reaches ``share - 1 / (k + 1)``
-    of ``T`` are reported.  Every key with ``share * T`` rows is therefore
-    present, none below ``(share - 2 / (k + 1)) * T`` is, and each estimate is
-    within ``T / (k + 1)`` of the true count.
+    One pass with Spark's frequent-items sketch.  It tracks so many keys that
+    counts are off by less than a tenth of ``share``; every key with ``share`` of the
+    rows is reported and none with less than half of that.
     """
-    k = k or int(math.ceil(4 / share))
-    field = df.schema[col].dataType.simpleString()
-    integral = field in ("bigint", "int", "smallint", "tinyint")
-
-    def summarize(batches):
-        counts, rows = {}, 0
-        for pdf in batches:
-            s = pdf[col].dropna()
-            rows += len(s)
-            for key, c in s.value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = _prune(counts, k)
-        keys = [int(x) for x in counts] if integral else list(counts)
-        counts = dict(zip(keys, counts.values()))
-        yield pd.DataFrame({
-            "key": pd.Series(keys + [None], dtype="object"),
-            "n": pd.Series([counts[x] for x in keys] + [rows], dtype="int64"),
-            "is_total": [False] * len(keys) + [True],
-        })
-
-    schema = f"key {field}, n long, is_total boolean"
-    partial = df.select(col).mapInPandas(summarize, schema)
-    summed = partial.groupBy("key", "is_total").agg(F.sum("n").alias("n"))
-    # The summed summaries hold at most k rows per partition, so one window over them is bounded.
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy())
-    cut = F.lit(share - 1.0 / (k + 1)) * F.col("_t")
-    return (
-        summed.withColumn("_t", total)
-        .where(~F.col("is_total") & (F.col("n") >= cut))
-        .select(F.col("key").alias(col), F.col("n").cast("double").alias("estimated_rows"))
-    )
+    tracked = 2 ** math.ceil(math.log2(50 / share))
+    top = F.expr(f"approx_top_k(`{col}`, {math.ceil(2 / share)}, {tracked})")
+    found = df.where(F.col(col).isNotNull()).agg(F.count("*").alias("_total"), top.alias("_top"))
+    items = found.select("_total", F.inline("_top"))
+    return items.where(F.col("count") >= 0.75 * share * F.col("_total")).select(
+        F.col("item").alias(col), F.col("count").cast("double").alias("estimated_rows"))
 
 
 def minhash_signatures(members: DataFrame, group: str, item: str, num_hashes: int) -> DataFrame:

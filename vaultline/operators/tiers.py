@@ -18,7 +18,7 @@ def write_tiered(df: DataFrame, ts_col: str, as_of, path: str) -> None:
     """Write ``df`` partitioned by calendar-tier date, each partition sorted by time."""
     (
         with_tier(df, ts_col, as_of)
-        .repartition("partition_date")
+        .hint("rebalance", "partition_date")  # a year's rows are split over as many tasks as their size needs
         .sortWithinPartitions(ts_col)
         .write.mode("overwrite")
         .partitionBy("partition_date")
@@ -49,6 +49,7 @@ def write_clustered(
     """
     (
         with_tier(df, ts_col, as_of)
+        .repartition(buckets, *bucket_cols)  # one task per bucket, so each date and bucket is one file
         .write.mode("overwrite")
         .partitionBy("partition_date")
         .bucketBy(buckets, *bucket_cols)

@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from vaultline.functions.keys import hash_key
 from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import with_lineage
+from vaultline.session import is_missing_path
 
 LINK_KEY = "hk_l_user_group_activity"
 LINK_COLUMNS = [LINK_KEY, "hk_user_id", "hk_group_id", "load_dt", "load_src"]
@@ -171,7 +172,9 @@ class VaultStore:
     def _read(self, path: str, schema: str, columns: list[str], exclude_load: str | None) -> DataFrame:
         try:
             df = self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
         if exclude_load is not None:
             df = df.where(F.col("load_id") != exclude_load)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import membership as mem
 from vaultline.operators import messages as msg
 from vaultline.operators import risk
+from vaultline.operators.skew import salted_lookup
 from vaultline.operators.vault import group_hub, user_hub
 from vaultline.plans.common import tables
 from vaultline.session import work_dir
@@ -16,14 +17,16 @@ from vaultline.session import work_dir
 def member_messages(t) -> DataFrame:
     """Messages with the business ids of their author and group (through the hubs)."""
     gm = msg.group_messages(t.l_groups_dialogs, t.l_user_message, t.h_dialogs)
-    return gm.join(user_hub(t.h_users), "hk_user_id").join(group_hub(t.h_groups), "hk_group_id").select(
+    known = gm.join(user_hub(t.h_users), "hk_user_id")
+    # One group can hold a large share of all messages, so its lookups are spread by user and time.
+    return salted_lookup(known, group_hub(t.h_groups), ["hk_group_id"], ["user_id", "message_ts"]).select(
         "group_id", "user_id", "message_ts")
 
 
 def risk_inputs(spark: SparkSession, tables_dir: str):
     """Spells, the end of the data, and snapshot features (training and current)."""
     t = tables(spark, tables_dir)
-    spells = mem.spells(t.group_log)
+    spells = risk.numbered_spells(mem.spells(t.group_log))
     # One value: the newest event time, the "now" of the data.
     as_of = t.group_log.agg(F.max("datetime")).first()[0]
     snaps = risk.member_months(spells, as_of)
@@ -31,9 +34,7 @@ def risk_inputs(spark: SparkSession, tables_dir: str):
     # Current members are scored at the month boundary after the end of the data, like the snapshots.
     next_month = F.add_months(F.trunc(F.lit(as_of.date()), "month"), 1)
     current = spells.where(F.col("spell_end").isNull()).select(
-        "group_id", "user_id", "spell_start", "spell_end", next_month.alias("snap"))
-    prior = snaps.select("group_id", "user_id", "spell_start", "prior_spells").distinct()
-    current = current.join(prior, ["group_id", "user_id", "spell_start"], "left").fillna(0, ["prior_spells"])
+        "group_id", "user_id", "spell_start", "spell_end", "prior_spells", next_month.alias("snap"))
     feats = risk.snapshot_features(snaps, msgs)
     now_feats = risk.snapshot_features(current, msgs)
     return feats, now_feats, as_of

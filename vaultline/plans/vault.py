@@ -12,7 +12,7 @@ from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import STAGING_COLUMNS, load_id, staged, ts_literal
 from vaultline.plans.common import RUN_SOURCE, RUN_TIME, link_of, staging_of, tables
 from vaultline.plans.sql import HUBS, LINK, SATELLITE, STAGING, hash_key_sql
-from vaultline.session import work_dir
+from vaultline.session import is_missing_path, work_dir
 
 # The first of the two runs of the reload jobs takes the log delivered before this time.
 RELOAD_CUTOFF = "2023-03-01 00:00:00"
@@ -227,7 +227,9 @@ class RefreshState:
     def completed(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.loads_path).select("load_dt")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], "load_dt timestamp_ntz")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -34,6 +36,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was stored there yet; any other failure is a real one."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     ensure_checkpoint_dir(spark)

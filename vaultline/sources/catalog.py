@@ -97,8 +97,8 @@ L_USER_GROUP_ACTIVITY = TableSpec(
         ColumnSpec("hk_l_user_group_activity", "BIGINT", not_null=True, comment="link hash key"),
         ColumnSpec("hk_user_id", "BIGINT", not_null=True, comment="user hub key"),
         ColumnSpec("hk_group_id", "BIGINT", not_null=True, comment="group hub key"),
-        ColumnSpec("load_dt", "TIMESTAMP_NTZ", default="LOCALTIMESTAMP()", comment="load time"),
-        ColumnSpec("load_src", "VARCHAR(20)", default="'s3'", comment="source system"),
+        ColumnSpec("load_dt", "TIMESTAMP_NTZ", comment="load time"),
+        ColumnSpec("load_src", "VARCHAR(20)", comment="source system"),
     ),
     bucket_by=("hk_l_user_group_activity",), buckets=16, sort_by=("load_dt",),
     keys=("hk_l_user_group_activity",), comment="user-group link, insert-only",
@@ -111,8 +111,8 @@ S_AUTH_HISTORY = TableSpec(
         ColumnSpec("user_id_from", "BIGINT", comment="inviter"),
         ColumnSpec("event", "VARCHAR(10)", comment="create, add or leave"),
         ColumnSpec("event_dt", "TIMESTAMP_NTZ", comment="event time"),
-        ColumnSpec("load_dt", "TIMESTAMP_NTZ", default="LOCALTIMESTAMP()", comment="load time"),
-        ColumnSpec("load_src", "VARCHAR(20)", default="'s3'", comment="source system"),
+        ColumnSpec("load_dt", "TIMESTAMP_NTZ", comment="load time"),
+        ColumnSpec("load_src", "VARCHAR(20)", comment="source system"),
     ),
     bucket_by=("hk_l_user_group_activity",), buckets=16, sort_by=("load_dt",),
     comment="membership history of the link, insert-only",

@@ -1,7 +1,6 @@
 """CSV parsing of landed log lines: fields, typed columns and refusal reasons.
 
-Lines are parsed with column expressions (regex split that respects double
-quotes, then typed parses), so parsing stays inside whole-stage code
+Lines are parsed with column expressions (a CSV parse, then typed parses), so parsing stays inside whole-stage code
 generation and every refused line keeps its raw text and a reason.
 """
 
@@ -17,8 +16,8 @@ from vaultline.operators.skew import broadcast_if_small
 # Column order of the log's CSV files.
 CSV_COLUMNS = ["group_id", "user_id", "user_id_from", "event", "datetime"]
 ID_COLUMNS = ["group_id", "user_id", "user_id_from"]
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Text between two double quotes, where commas do not separate fields.
+QUOTED = r'"[^"]*+"'
 # Refusal reasons, in the order they are tested.
 REJECT_REASONS = ("field_count", "null_key", "bad_integer", "bad_timestamp")
 
@@ -27,8 +26,9 @@ REJECT_REASONS = ("field_count", "null_key", "bad_integer", "bad_timestamp")
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 
 
-def split_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SEPARATOR, -1)
+def field_count(line: Column) -> Column:
+    """Fields of a line: one more than its commas outside quotes; a quote without a partner is a plain character."""
+    return F.size(F.split(F.regexp_replace(line, QUOTED, ""), ",", -1))
 
 
 def is_blank(line: Column) -> Column:
@@ -45,7 +45,7 @@ def field_columns(lines: DataFrame, names=CSV_COLUMNS) -> DataFrame:
     Spark's CSV parser reads the values; the field count comes from a split on
     commas outside quotes, since the parser drops extra fields silently.
     """
-    df = lines.withColumn("_nf", F.size(split_fields(F.col("line"))))
+    df = lines.withColumn("_nf", field_count(F.col("line")))
     df = df.withColumn("_p", F.from_csv(F.col("line"), _text_struct(len(names)), CSV_OPTIONS))
     return df.withColumns({f"_{n}": F.col("_p")[f"c{i}"] for i, n in enumerate(names)})
 

@@ -15,6 +15,7 @@ from vaultline.functions.calendar import utc_instant, utc_wall_clock
 from vaultline.operators import vault
 from vaultline.operators.staging import LOG_COLUMNS, STAGING_COLUMNS, clean_events, staged, ts_literal
 from vaultline.plans.staging import lateness_days
+from vaultline.session import is_missing_path
 from vaultline.streaming.sinks import BatchTable, run_to_end
 
 LOG_SCHEMA = (
@@ -36,7 +37,7 @@ def read_log_stream(spark: SparkSession, folder: str, loads_per_batch: int = 128
     return (
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", loads_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "100000d")
         .option("recursiveFileLookup", "true")
         .parquet(folder)
         .select(*LOG_SCHEMA_COLUMNS)
@@ -67,7 +68,9 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, horizon_days
     def read(exclude: int, since=None) -> DataFrame:
         try:
             df = spark.read.schema(schema).parquet(emitted)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return spark.createDataFrame([], schema)
         df = df.where(F.col("batch_id") != exclude)
         if since is not None:
