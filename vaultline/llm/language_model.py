@@ -25,8 +25,9 @@ from vaultline.session import work_dir
 
 CLASSES = 2048
 END = np.uint64(0xE0D0E0D0E0D0E0D0)
-CHUNK_WORDS = 5_000_000
-BATCH_WORDS = 1_000_000
+CHUNK_WORDS = 3_000_000
+BATCH_WORDS = 400_000
+PIECE_CHARS = 1_000_000
 CHUNK_TYPE = ("chunk long, keys array<string>, held binary, sizes binary, ids binary, "
               "words binary, trained binary, classes binary")
 
@@ -44,15 +45,15 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trained = np.bincount(ids, np.repeat(~out, sizes), len(words)).astype(np.int64)
         row = {"chunk": (part << 32) + number, "keys": keys, "held": out.tobytes(), "sizes": sizes.astype(np.int64).tobytes(),
                "ids": ids.astype(np.int32).tobytes(), "words": words.tobytes(), "trained": trained.tobytes(),
-               "classes": classes[first].astype(np.int16).tobytes()}
+               "classes": classes[first].tobytes()}
         number, held = number + 1, []
         return pd.DataFrame([row])
 
     for batch in batches:
-        for low, high in pieces(batch["text"]):
+        for low, high in pieces(batch["text"], PIECE_CHARS):
             rows = batch.iloc[low:high]
             hashes, bounds, tail = hash_words(rows["text"].tolist(), lower=True)
-            kinds = (mix(tail.astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int64) + 1  # class 0: the end
+            kinds = (mix(tail.astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int16) + np.int16(1)  # class 0: the end
             held.append((rows["key"].tolist(), rows["held_out"].to_numpy(bool), np.diff(bounds) + 1,
                          np.insert(hashes, bounds[1:], END), np.insert(kinds, bounds[1:], 0)))
             if sum(len(p[3]) for p in held) >= CHUNK_WORDS:
