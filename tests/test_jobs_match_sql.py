@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql
-from vaultline.plans import membership, reports, staging, vault
+from vaultline.plans import membership, reports, staging, tiers, vault
 
 JOBS = [
     (reports.group_conversion, reports.GROUP_CONVERSION_SQL),
@@ -32,6 +32,7 @@ JOBS = [
     (vault.unmatched_log_events, vault.UNMATCHED_LOG_EVENTS_SQL),
     (vault.leave_only_pairs, vault.LEAVE_ONLY_PAIRS_SQL),
     (vault.vault_refresh, reports.GROUP_CONVERSION_SQL),
+    (tiers.vault_retier, tiers.VAULT_RETIER_SQL),
     (staging.clean_events, staging.CLEAN_EVENTS_SQL),
     (staging.staging_load, staging.STAGING_LOAD_SQL),
     (staging.null_audit, staging.NULL_AUDIT_SQL),

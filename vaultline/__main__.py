@@ -15,7 +15,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-MODULES = ("reports", "vault", "staging", "membership", "graphs", "sketches", "risk")
+MODULES = ("reports", "vault", "staging", "membership", "graphs", "sketches", "risk", "tiers")
 
 
 def main(argv=None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import quality as q
 from vaultline.operators import staging as stg
-from vaultline.operators.tiers import write_clustered, write_tiered
+from vaultline.operators.tiers import TieredTable, write_clustered
 from vaultline.plans.common import RUN_SOURCE, tables
 from vaultline.plans.sql import CLEAN_LOG, STAGING, clean_event_sql
 from vaultline.sources.csv import read_csv, write_csv
@@ -18,6 +18,8 @@ from vaultline.session import work_dir
 # The delivery the staging-load job loads, and the as-of date of the tier jobs.
 STAGING_LOAD_TIME = "2023-06-15 03:00:00"
 TIER_AS_OF = "2024-03-01"
+# The tier job first lays the log out for this earlier date, then advances it.
+TIER_FIRST_AS_OF = "2023-12-01"
 # Bucket count of the clustered staging table.
 STAGING_BUCKETS = 16
 
@@ -161,19 +163,22 @@ FROM group_log GROUP BY load_dt"""
 
 
 def partition_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar-tier partition of each event date, written as the partition layout of the log."""
+    """Calendar-tier partition of each event date, from the log as stored and moved on to the as-of date."""
     log = tables(spark, tables_dir).group_log
     path = work_dir(spark, "partition_tiers") + "/group_log"
-    write_tiered(log, "datetime", TIER_AS_OF, path)
-    stored = spark.read.parquet(path)
+    table = TieredTable(spark, path, log.schema, "datetime", ("group_id", "user_id"))
+    table.write(log, TIER_FIRST_AS_OF)
+    table.advance(TIER_FIRST_AS_OF, TIER_AS_OF)
+    stored = table.read(TIER_AS_OF)
     return stored.groupBy(F.to_date("datetime").alias("event_date")).agg(
         F.first("tier").alias("tier"), F.first("partition_date").alias("partition_date"),
         F.count(F.lit(1)).alias("rows"),
     )
 
 
-def _tier_sql(d: str) -> tuple[str, str]:
-    a = f"DATE '{TIER_AS_OF}'"
+def tier_sql(d: str, as_of: str = TIER_AS_OF) -> tuple[str, str]:
+    """Tier and partition date of the date ``d``, as SQL."""
+    a = f"DATE '{as_of}'"
     yg = f"(year({a}) - year({d}))"
     mg = f"({yg} * 12 + month({a}) - month({d}))"
     tier = f"(CASE WHEN {d} IS NULL THEN NULL WHEN {yg} >= 2 THEN 'year' WHEN {mg} >= 3 THEN 'month' ELSE 'day' END)"
@@ -182,7 +187,7 @@ def _tier_sql(d: str) -> tuple[str, str]:
     return tier, part
 
 
-_T, _P = _tier_sql("CAST(datetime AS DATE)")
+_T, _P = tier_sql("CAST(datetime AS DATE)")
 PARTITION_TIERS_SQL = f"""SELECT CAST(datetime AS DATE) AS event_date, {_T} AS tier, {_P} AS partition_date, count(*) AS rows
 FROM group_log GROUP BY ALL"""
 
@@ -201,7 +206,7 @@ def clustered_staging_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_T2, _P2 = _tier_sql("CAST(datetime AS DATE)")
+_T2, _P2 = tier_sql("CAST(datetime AS DATE)")
 CLUSTERED_STAGING_WRITE_SQL = f"""WITH {STAGING}
 SELECT {_P2} AS partition_date, any_value({_T2}) AS tier, count(*) AS rows, min(datetime) AS min_datetime,
        max(datetime) AS max_datetime
@@ -211,12 +216,8 @@ FROM staging GROUP BY 1"""
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the declared NOT NULL, length, primary-key and foreign-key constraints."""
     t = tables(spark, tables_dir)
-    log = t.group_log
     return q.union_all([
-        q.not_null(log, "group_log", "group_id"),
-        q.not_null(log, "group_log", "user_id"),
-        q.max_length(log, "group_log", "event", 10),
-        q.max_length(log, "group_log", "load_src", 20),
+        q.row_rules(t.group_log, "group_log", ["group_id", "user_id"], {"event": 10, "load_src": 20}),
         q.primary_key(t.h_users, "h_users", "hk_user_id"),
         q.primary_key(t.h_groups, "h_groups", "hk_group_id"),
         q.primary_key(t.h_dialogs, "h_dialogs", "hk_message_id"),
