@@ -38,32 +38,25 @@ def _entry(print_: Column, start: Column, length: int, context: Column) -> Colum
     return F.struct(print_.alias("print"), start.alias("start"), F.lit(length).alias("length"), context.alias("context"))
 
 
-def _selected(w: Column) -> Column:
-    """One entry per run of windows that select the same fingerprint, with all words of those windows."""
+def _selected(w: Column, prints: list[int] | None) -> Column:
+    """One entry per run of windows that select the same fingerprint, with all words of those windows.
+
+    With ``prints``, runs whose fingerprint is not among them are left out.
+    """
 
     def runs(least: Column) -> Column:
         begins = F.filter(F.sequence(F.lit(0), F.size(least) - 1),
                           lambda s: (s == 0) | (F.get(least, s) != F.get(least, s - 1)))
-        return let(begins, lambda b: F.transform(b, lambda s, j: _entry(
-            F.get(least, s), s, WINDOW, F.slice(w, s + 1, F.coalesce(F.get(b, j + 1), F.size(least)) - s + WINDOW - 1))))
+        wanted = lambda s: F.lit(True) if prints is None else F.get(least, s).isin(prints)
+        entries = let(begins, lambda b: F.transform(b, lambda s, j: F.when(wanted(s), _entry(
+            F.get(least, s), s, WINDOW, F.slice(w, s + 1, F.coalesce(F.get(b, j + 1), F.size(least)) - s + WINDOW - 1)))))
+        return F.filter(entries, lambda e: e.isNotNull())
 
     least = let(_grams(w), lambda g: F.transform(
         F.sequence(F.lit(0), F.size(w) - WINDOW), lambda s: F.least(*[F.get(g, s + i) for i in range(WINDOW - GRAM + 1)])))
     return F.when(F.size(w) >= WINDOW, let(least, runs))
 
 
-def _known(w: Column, prints: list[int]) -> Column:
-    """One entry per gram that is a known fingerprint, with the words of all windows around it.
-
-    Windows are compared word by word later, and equal windows have equal
-    minima, so these entries find the same matches as ``_selected`` does.
-    """
-    places = F.filter(F.transform(_grams(w), lambda g, i: F.when(g.isin(prints), F.struct(g.alias("g"), i.alias("i")))),
-                      lambda p: p.isNotNull())
-    first = lambda p: F.greatest(p["i"] - (WINDOW - GRAM), F.lit(0))
-    return F.transform(places, lambda p: _entry(p["g"], first(p), WINDOW, F.slice(w, first(p) + 1, p["i"] + WINDOW - first(p))))
-
-
 def _short(w: Column, length: int) -> Column:
     """One entry per run of ``length`` words, for items that are shorter than a window."""
     every = F.transform(F.sequence(F.lit(0), F.size(w) - length), lambda s: let(
@@ -97,7 +90,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     The items' windows are counted before the join.  Up to
     ``broadcast_windows`` they are sent to every task and the documents never move;
     beyond that Spark shuffles the fingerprints.  Up to ``filter_prints`` distinct
-    fingerprints of items are also used to skip all others while reading the documents.
+    fingerprints of items also drop the documents' other fingerprints before the join.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = item_windows(items, item, item_text).checkpoint()
@@ -116,7 +109,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     def entries(w: Column) -> Column:
         # The first entry matches nothing; it carries the document through the join.
         lone = F.array(_entry(F.xxhash64(F.size(w), F.rand(7)), F.lit(-1), 0, F.array().cast("array<string>")))
-        return F.concat(lone, *[F.coalesce(e, none) for e in (_selected(w) if prints is None else _known(w, prints), *(_short(w, n) for n in short))])
+        return F.concat(lone, *[F.coalesce(e, none) for e in (_selected(w, prints), *(_short(w, n) for n in short))])
 
     found = docs.select(row.alias("_row"), F.col(key).alias("_key"), let(plain_words(F.col(text)), lambda w: F.struct(
         F.size(w).alias("n"), entries(w).alias("entries"))).alias("_d"))
