@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from vaultline.functions.calendar import utc_instant, utc_wall_clock
 from vaultline.operators import vault
 from vaultline.operators.staging import LOG_COLUMNS, STAGING_COLUMNS, clean_events, staged, ts_literal
 from vaultline.plans.staging import lateness_days
@@ -101,42 +100,46 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, horizon_days
     return spark.read.schema(schema).parquet(emitted).select(*LOG_COLUMNS, "first_load_dt")
 
 
-def hourly_activity_stream(spark: SparkSession, stream: DataFrame, root: str, max_late_days: int = 2,
-                           watermark: str = "4 days") -> tuple[DataFrame, DataFrame]:
-    """Hourly counts per group with Spark's windowed aggregation; returns (counts, dropped late rows).
+def hourly_activity_stream(spark: SparkSession, stream: DataFrame, root: str,
+                           max_late_days: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Hourly counts per group, each window closed once; returns (counts, dropped late rows).
 
     Rows more than ``max_late_days`` late (by their load) are left out and
-    written to a separate table.  The aggregation keeps state only for windows
-    within ``watermark`` of the newest event time; it emits updated windows
-    every batch, and the final table keeps each window's newest version.
+    written to a separate table.  Loads arrive in order, so the newest load
+    tells which hours can no longer change; a wrong event time closes nothing.
+    Each batch stores the hours that it closes (``final``) and those still open,
+    and reads only the open ones of the batch before it.  The counts returned
+    are all closed hours and those still open when the stream ends.
     """
-    rows = clean_events(stream).where(
-        F.col("group_id").isNotNull() & F.col("user_id").isNotNull() & F.col("datetime").isNotNull()
-        & F.col("event").isNotNull()
-    ).withColumn("lateness_days", lateness_days())
-    late = F.col("lateness_days") > max_late_days
-    # Watermarks need an instant: the zone-less time is read as UTC, and windows are mapped back.
-    counts = (
-        rows.where(~late)
-        .withColumn("_at", utc_instant("datetime"))
-        .withWatermark("_at", watermark)
-        .groupBy("group_id", F.window("_at", "1 hour").alias("w"))
-        .agg(
+    windows = BatchTable(spark, f"{root}/hourly", HOURLY_SCHEMA + ", final boolean")
+    dropped = BatchTable(spark, f"{root}/dropped_late", LOG_SCHEMA + ", lateness_days int")
+    hour, counted = ["group_id", "window_start", "window_end"], ["events", "adds", "leaves"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = clean_events(batch).where(
+            F.col("group_id").isNotNull() & F.col("user_id").isNotNull() & F.col("datetime").isNotNull()
+            & F.col("event").isNotNull()
+        ).withColumn("lateness_days", lateness_days())
+        late = F.col("lateness_days") > max_late_days
+        dropped.write(rows.where(late), batch_id)
+        fresh = rows.where(~late).groupBy("group_id", F.window("datetime", "1 hour").alias("w")).agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event") == "add").alias("adds"),
             F.count_if(F.col("event") == "leave").alias("leaves"),
-        )
-        .select("group_id", utc_wall_clock("w.start").alias("window_start"),
-                utc_wall_clock("w.end").alias("window_end"), "events", "adds", "leaves")
-    )
-    table = BatchTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
-    dropped = BatchTable(spark, f"{root}/dropped_late", LOG_SCHEMA + ", lateness_days int")
-    q1 = (counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write(df, bid))
-          .option("checkpointLocation", f"{root}/_checkpoint_hourly").trigger(availableNow=True).start())
-    q2 = _start(rows.where(late), lambda df, bid: dropped.write(df, bid), f"{root}/_checkpoint_dropped")
-    run_to_end(q1)
-    run_to_end(q2)
-    return table.latest(["group_id", "window_start"]), dropped.read()
+        ).select("group_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counted)
+        still_open = windows.read(with_batch=True).where((F.col("batch_id") == batch_id - 1) & ~F.col("final"))
+        newest = batch.agg(F.max("load_dt")).first()[0]
+        # An hour is closed once its rows would be too late for the newest load.
+        final = F.lit(False) if newest is None else F.datediff(
+            F.date_sub(F.to_date(ts_literal(newest)), 1), F.to_date("window_start")) > max_late_days
+        merged = still_open.select(*hour, *counted).unionByName(fresh).groupBy(*hour).agg(
+            *[F.sum(c).alias(c) for c in counted])
+        windows.write(merged.withColumn("final", final), batch_id)
+
+    run_to_end(_start(stream, step, f"{root}/_checkpoint"))
+    stored = windows.read(with_batch=True)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("final") | (F.col("batch_id") == F.lit(last))).select(*hour, *counted), dropped.read()
 
 
 class VaultStream:
