@@ -43,6 +43,8 @@ def test_refresh_resumes_without_duplicates(spark, sf_small):
     assert link.count() == link.select("hk_user_id", "hk_group_id").distinct().count()
     assert _pairs(link) == _pairs(link_of(t))
     assert report.count() == 10
+    last = t.group_log.agg(F.max("load_dt")).first()[0]
+    assert [r.load_dt for r in spark.read.parquet(state.staging_path).select("load_dt").distinct().collect()] == [last]
 
 
 def test_stream_restarts_from_checkpoint(spark, sf_small):

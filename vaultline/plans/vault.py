@@ -208,12 +208,6 @@ GROUP BY group_id, user_id
 HAVING count(*) FILTER (WHERE event IN ('add', 'create')) = 0"""
 
 
-STAGING_SCHEMA = (
-    "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz, "
-    "load_dt timestamp_ntz, load_src string"
-)
-
-
 class RefreshState:
     """The refresh's stored tables and its record of completed loads."""
 
@@ -241,10 +235,10 @@ def vault_refresh_run(
     Loads are taken in ``load_dt`` order, ``loads_per_run`` at a time; within
     a run each load keeps its own lineage and the link and satellite follow
     load-by-load semantics (``vault.link_by_load``, ``vault.satellite_by_load``).
-    Each run replaces the staging partitions of its loads, appends link and
-    satellite rows under its own run id, then records its loads as completed.
-    A restart skips recorded loads and rewrites the partitions of an
-    unfinished run, so nothing is duplicated.
+    Each run leaves its last load in staging, as single loads would, appends link
+    and satellite rows under its own run id, then records its loads as completed.
+    A restart skips recorded loads.  A run is named by its first load, so it
+    overwrites what an unfinished one left, even if more loads have arrived since.
     """
     state = RefreshState(spark, root)
     log = t.group_log
@@ -254,16 +248,11 @@ def vault_refresh_run(
     times = [r.load_dt for r in pending.orderBy("load_dt").collect()]
     for i in range(0, len(times), loads_per_run):
         chunk = times[i:i + loads_per_run]
-        run = load_id(chunk[0]) + "_" + load_id(chunk[-1])
+        run = load_id(chunk[0])
         window = (F.col("load_dt") >= ts_literal(chunk[0])) & (F.col("load_dt") <= ts_literal(chunk[-1]))
         delivery = log.where(window)
-        staging = staged(delivery).select(*STAGING_COLUMNS).withColumn(
-            "load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss"))
-        (staging.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(state.staging_path))
-        # The vault loads take the same staged rows (recomputed from the delivery, pushed-down
-        # filter on load_dt) rather than listing the run's staging partitions again.
-        stored = staging.select(*STAGING_COLUMNS)
+        stored = staged(delivery).select(*STAGING_COLUMNS)
+        stored.where(F.col("load_dt") == ts_literal(chunk[-1])).write.mode("overwrite").parquet(state.staging_path)
         link_new = vault.link_by_load(stored, t.h_users, t.h_groups, state.store.link(exclude_load=run))
         state.store._write(link_new, state.store.link_path, run)
         sat_new = vault.satellite_by_load(
