@@ -49,6 +49,7 @@ JOBS = [
     (staging.redelivered_events, staging.REDELIVERED_EVENTS_SQL),
     (staging.csv_roundtrip, staging.CSV_ROUNDTRIP_SQL),
     (membership.current_membership, membership.CURRENT_MEMBERSHIP_SQL),
+    (membership.group_suggestions, membership.GROUP_SUGGESTIONS_SQL),
     (membership.membership_spells, membership.MEMBERSHIP_SPELLS_SQL),
     (membership.cumulative_group_members, membership.CUMULATIVE_GROUP_MEMBERS_SQL),
     (membership.join_cohort_churn, membership.JOIN_COHORT_CHURN_SQL),

@@ -54,6 +54,33 @@ def current_membership(log: DataFrame) -> DataFrame:
     )
 
 
+def contacts(log: DataFrame) -> DataFrame:
+    """Distinct ``user_id, contact`` pairs, both ways, of users that some event names together."""
+    pairs = log.where(F.col("user_id") != F.col("user_id_from"))
+    ways = F.array(*[F.struct(F.col(a).alias("user_id"), F.col(b).alias("contact"))
+                     for a, b in (("user_id", "user_id_from"), ("user_id_from", "user_id"))])
+    return pairs.select("user_id", "user_id_from").distinct().select(F.inline(ways)).distinct()
+
+
+def suggest_groups(log: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` groups with most of a user's contacts as current members, ties by smaller group.
+
+    Groups that the user ever joined or created are left out.  Contacts are
+    counted per user and group before anything is ranked, and only the best ``k``
+    of each task reach the final ranking.
+    """
+    members = current_membership(log).where("is_member").select("group_id", F.col("user_id").alias("contact"))
+    joined = valid_events(log, need_time=False).where(F.col("event").isin(*JOINS)).select(*PAIR).distinct()
+    shared = contacts(log).join(members, "contact").groupBy(*PAIR).agg(F.count(F.lit(1)).alias("member_contacts"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("member_contacts"), "group_id")
+    return (
+        shared.join(joined, PAIR, "left_anti")
+        .withColumn("suggestion_rank", F.row_number().over(best))
+        .where(F.col("suggestion_rank") <= k)
+        .select("user_id", "suggestion_rank", "group_id", "member_contacts")
+    )
+
+
 def sequenced(events: DataFrame) -> DataFrame:
     """Events with the previous event of their pair (time order, create-add-leave at one instant)."""
     w = Window.partitionBy(*PAIR).orderBy("datetime", "_rank")

@@ -44,6 +44,25 @@ SELECT group_id, user_id, event AS last_event, datetime AS last_event_dt, event
 FROM r WHERE n = 1"""
 
 
+def group_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five groups for each user to join: those that most of their invitation contacts belong to."""
+    return mem.suggest_groups(tables(spark, tables_dir).group_log)
+
+
+GROUP_SUGGESTIONS_SQL = f"""WITH {_VALID},
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id, user_id ORDER BY datetime DESC, {_RANK} DESC) AS n
+      FROM valid WHERE datetime IS NOT NULL),
+contacts AS (SELECT user_id, user_id_from AS contact FROM group_log WHERE user_id <> user_id_from
+             UNION SELECT user_id_from, user_id FROM group_log WHERE user_id <> user_id_from),
+shared AS (SELECT c.user_id, r.group_id, count(*) AS member_contacts
+           FROM contacts c JOIN r ON r.user_id = c.contact AND r.n = 1 AND r.event IN ('add', 'create') GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY member_contacts DESC, group_id) AS suggestion_rank,
+       group_id, member_contacts
+FROM shared s WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.user_id = s.user_id AND v.group_id = s.group_id
+                                AND v.event IN ('add', 'create'))
+QUALIFY suggestion_rank <= 5"""
+
+
 def membership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership periods of each user in each group, from a join to the next leave."""
     return mem.spells(tables(spark, tables_dir).group_log)
