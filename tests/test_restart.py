@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -62,3 +63,18 @@ def test_stream_restarts_from_checkpoint(spark, sf_small):
     link = vs.link.read()
     assert 0 < first < link.count() == link.select("hk_user_id", "hk_group_id").distinct().count()
     assert _pairs(link) == _pairs(link_of(t))
+
+
+def test_load_in_two_parts_keeps_repeated_events(spark):
+    # Made up for the test: the same event twice in one load, delivered in two parts, and again the next night.
+    schema = ("group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz, "
+              "load_dt timestamp_ntz, load_src string")
+    at, night, next_night = (datetime.datetime(2023, 1, day) for day in (1, 2, 3))
+    part = spark.createDataFrame([(1, 2, None, "add", at, night, "s3")], schema)
+    again = spark.createDataFrame([(1, 2, None, "add", at, next_night, "s3")], schema)
+    users = spark.createDataFrame([(2, 20)], "user_id long, hk_user_id long")
+    groups = spark.createDataFrame([(1, 10)], "group_id long, hk_group_id long")
+    stream = ls.VaultStream(spark, tempfile.mkdtemp(prefix="parts-"), users, groups)
+    for number, batch in enumerate((part, part, again)):
+        stream.step(batch, number)
+    assert [r.load_dt for r in stream.satellite.read().collect()] == [night, night]

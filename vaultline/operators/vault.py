@@ -112,10 +112,12 @@ def relevant_history(existing: DataFrame, rows: DataFrame, keys: list[str]) -> D
     return existing.join(rows.select(*keys).distinct(), keys, "left_semi")
 
 
-def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool) -> DataFrame:
+def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool, earlier_loads: bool = False) -> DataFrame:
+    """Rows that are not stored yet; with ``earlier_loads``, stored rows of a row's own load do not count."""
     existing = relevant_history(existing, rows, [LINK_KEY])
     ex = existing.select(
-        F.col(LINK_KEY).alias("_hk"), F.col("event").alias("_event"), F.col("event_dt").alias("_event_dt")
+        F.col(LINK_KEY).alias("_hk"), F.col("event").alias("_event"), F.col("event_dt").alias("_event_dt"),
+        F.col("load_dt").alias("_load_dt"),
     )
     if null_safe:
         cond = (
@@ -126,6 +128,8 @@ def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool) -> D
     else:
         # Plain equality: a NULL event or time never matches, so such rows are inserted again.
         cond = (rows[LINK_KEY] == ex["_hk"]) & (rows["event"] == ex["_event"]) & (rows["event_dt"] == ex["_event_dt"])
+    if earlier_loads:
+        cond = cond & (ex["_load_dt"] < rows["load_dt"])
     return rows.join(ex, cond, "left_anti")
 
 
@@ -250,8 +254,9 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
     it.  A staged row is kept when its pair was linked at or before its own
     load.  A row with a non-NULL event and time is inserted only at the first
     load that carries its (link, event, time) key, all copies of that load
-    included, and only when the key is not already stored; rows with a NULL
-    event or time are inserted every time, as plain equality never matches them.
+    included, and only when no earlier load stored the key, so a load may come in
+    several parts; rows with a NULL event or time are inserted every time, as
+    plain equality never matches them.
     """
     pairs = pair_hub_keys(staging.select("user_id", "group_id").distinct(), h_users, h_groups)
     linked = link.select(LINK_KEY, "hk_user_id", "hk_group_id", F.col("load_dt").alias("_linked_at"))
@@ -267,5 +272,5 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
         F.col("_first").isNull() | (F.col("load_dt") == F.col("_first"))
     )
     if existing is not None:
-        rows = _anti_on_history(rows, existing, null_safe=False)
+        rows = _anti_on_history(rows, existing, null_safe=False, earlier_loads=True)
     return rows.select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src"))
