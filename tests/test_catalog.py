@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from vaultline.operators.tiers import retier, write_tiered
+from vaultline.operators.tiers import TieredTable
 from vaultline.sources import catalog
 
 
@@ -33,10 +33,12 @@ def test_retier_moves_days_into_months(spark):
     # Made-up rows on three dates.
     df = spark.createDataFrame([(dt.datetime(2024, 5, 20, 1),), (dt.datetime(2024, 5, 21, 2),), (dt.datetime(2023, 1, 5),)],
                                "datetime timestamp_ntz")
-    write_tiered(df, "datetime", "2024-06-01", root + "/v1")
-    before = {str(r.partition_date): r.tier for r in spark.read.parquet(root + "/v1").collect()}
+    table = TieredTable(spark, root, df.schema, "datetime", ("datetime",))
+    table.write(df, "2024-06-01")
+    before = {str(r.partition_date): r.tier for r in table.read("2024-06-01").collect()}
     assert before == {"2024-05-20": "day", "2024-05-21": "day", "2023-01-01": "month"}
-    after = retier(spark, root + "/v1", "datetime", "2024-09-01", root + "/v2")
+    table.advance("2024-06-01", "2024-09-01")
+    after = table.read("2024-09-01")
     parts = {str(r.partition_date): r.tier for r in after.select("partition_date", "tier").distinct().collect()}
     assert parts == {"2024-05-01": "month", "2023-01-01": "month"}
     assert after.count() == 3 and after.where(F.col("datetime").isNull()).count() == 0
