@@ -53,6 +53,15 @@ def test_toxicity(spark, odd, empty):
     assert {r.score for r in untrained.score(odd).collect()} == {0.0}
 
 
+def test_lexicon_covers_a_language_with_few_toxic_texts(spark):
+    draw = random.Random(7)
+    # Made-up insults: one in most toxic texts, one in the few of another language, where clean texts use it at times.
+    rows = [(sentence(draw, "aa", 40) + " grumblehead" * (i % 3 == 0), int(i % 3 == 0)) for i in range(1200)]
+    rows += [(sentence(draw, "bb", 40) + " zankwicht zankwichte zankwichtig" * (i < 10) + " zankwicht" * (i % 20 == 0), int(i < 10)) for i in range(100)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert sorted(lexicon) == ["grumblehead", "zankwicht"]
+
+
 def test_forward_and_counts_match_enumeration():
     draw = np.random.default_rng(3)
     normal = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(draw.random(shape))

@@ -1,7 +1,7 @@
 """Toxicity: gradient-boosted trees over a few dense features, with isotonic calibration.
 
-The insult lexicon is learned too: word beginnings that many toxic and hardly
-any other labelled documents use.  Beginnings rather than words, so inflected
+The insult lexicon is learned too: word beginnings that toxic texts use far more
+often than other labelled texts do.  Beginnings rather than words, so inflected
 and compound forms count.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from vaultline.session import ensure_checkpoint_dir
 
 SECOND_PERSON = r"\b(?:you|your|yours|yourself|u|ur|du|dich|dein\w*|tu|te|toi|ton|vous|tú|ti|usted|eres)\b"
-FEATURES = ["hits", "hit_density", "near_second_person", "capitals", "punctuation", "obfuscation"]
-STEM_LENGTHS = (4, 5, 6)
+FEATURES = ["hits", "hit_density", "strongest_hit", "near_second_person", "capitals", "punctuation", "obfuscation"]
+SHORTEST, LONGEST = 3, 30  # letters of a word beginning
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -35,20 +35,22 @@ _MARK = np.isin(_BYTES, [ord(c) for c in "!?"])
 _DISGUISE = np.isin(_BYTES, [ord(c) for c in "@$*0123456789"])
 
 
-def text_features(text: str | None, insult: re.Pattern | None, at_reader: re.Pattern | None) -> tuple[float, ...]:
+def text_features(text: str | None, lexicon: dict[str, float], insult: re.Pattern | None, at_reader: re.Pattern | None) -> tuple[float, ...]:
     """The model's inputs, in the order of ``FEATURES``; a NULL text counts as empty."""
     text = text or ""
     lowered = text.lower()
-    hits = sum(1 for _ in insult.finditer(lowered)) if insult else 0
+    found = insult.findall(lowered) if insult else []
+    hits, strongest = len(found), max((lexicon[stem] for stem in set(found)), default=0.0)
     near = sum(1 for _ in at_reader.finditer(lowered)) if hits else 0
     raw = np.frombuffer(text.encode(), np.uint8)
     size = max(len(raw), 1)
     upper, letter = _UPPER[raw], _LETTER[raw]
     disguised = _DISGUISE[raw][1:-1] & letter[:-2] & letter[2:]
-    return (hits, hits * 1000 / size, near, (upper[1:] & upper[:-1]).sum() / size, _MARK[raw].sum() / size, disguised.sum() / size)
+    return (hits, hits * 1000 / size, strongest, near, (upper[1:] & upper[:-1]).sum() / size, _MARK[raw].sum() / size,
+            disguised.sum() / size)
 
 
-def dense_features(text: Column, lexicon: list[str]) -> Column:
+def dense_features(text: Column, lexicon: dict[str, float]) -> Column:
     """A struct of the model's inputs for one text column."""
     stems = "(?:" + "|".join(re.escape(s) for s in lexicon) + ")"
     insult = re.compile(r"\b" + stems) if lexicon else None
@@ -56,42 +58,61 @@ def dense_features(text: Column, lexicon: list[str]) -> Column:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
     def compute(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_features(t, insult, at_reader) for t in texts], columns=FEATURES, dtype=float)
+        return pd.DataFrame([text_features(t, lexicon, insult, at_reader) for t in texts], columns=FEATURES, dtype=float)
 
     return compute(text)
 
 
 def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    word = re.compile(r"[^\W\d_]{4,}")
+    word = re.compile(r"[^\W\d_]{%d,}" % SHORTEST)
     for batch in batches:
-        bad, seen = Counter(), Counter()
+        found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for text, label in zip(batch["text"], batch["label"]):
-            stems = {w[:n] for w in set(word.findall(text.lower())) for n in STEM_LENGTHS}
-            seen.update(stems)
-            if label:
-                bad.update(stems)
-        yield pd.DataFrame({"stem": list(seen), "n": list(seen.values()), "bad": [bad[s] for s in seen]})
-
-
-def learn_lexicon(sample: DataFrame, min_share: float = 0.03, min_docs: int = 4, min_odds: float = 40.0) -> list[str]:
-    """Word beginnings typical of toxic documents, from rows ``text, label``.
-
-    A beginning needs a share of the toxic documents and must be many times as
-    frequent there as elsewhere.  Only such beginnings reach the driver.
+            uses: Counter = Counter()
+            for w, n in Counter(word.findall(text.lower())).items():
+                for size in range(SHORTEST, min(len(w), LONGEST) + 1):
+                    uses[w[:size]] += n
+            for stem, n in uses.items():
+                sums = found[stem]
+                sums[0] += n
+                sums[1] += n * n
+                if label:
+                    sums[2] += n
+                    sums[3] += 1
+        yield pd.DataFrame([(stem, *sums) for stem, sums in found.items()], columns=["stem", "n", "squares", "bad", "docs"])
+
+
+def learn_lexicon(sample: DataFrame, min_docs: int = 4, min_ratio: float = 5.0) -> dict[str, float]:
+    """Word beginnings typical of toxic documents, from rows ``text, label``, each with its weight.
+
+    A beginning must stand in ``min_docs`` toxic texts and make up ``min_ratio``
+    times as large a share of their words as of other texts' words; the weight is
+    that ratio's logarithm.  The difference must also be too large for chance,
+    given how many beginnings are tried: its log-likelihood ratio is divided by
+    the mean number of uses that stand together in one text, so a word that one
+    text repeats proves little.  No limit is a share of all toxic documents, so a
+    language with few of them gets its entries too.  Copies of a text count once.
+    Only beginnings that pass reach the driver.
     """
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    texts = sample.select("label", "text").distinct()
+    words = {r["label"]: r["n"] for r in texts.groupBy("label").agg(
+        F.sum(F.regexp_count("text", F.lit(r"\p{L}{%d,}" % SHORTEST))).alias("n")).collect()}
+    toxic, clean = words.get(1, 0), words.get(0, 0)
     if not toxic or not clean:
-        return []
-    counts = sample.select("label", "text").mapInPandas(_count_stems, "stem string, n long, bad long").groupBy("stem").agg(
-        F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    floor = max(min_docs, math.ceil(min_share * toxic))
-    odds = ((F.col("bad") + 0.5) / (toxic + 1)) / ((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
-    strong = sorted(r[0] for r in counts.where((F.col("bad") >= floor) & (odds >= min_odds)).select("stem").collect())
-    kept: list[str] = []
-    for stem in strong:  # in order, a beginning comes before its own extensions
-        if not kept or not stem.startswith(kept[-1]):
-            kept.append(stem)
+        return {}
+    counts = texts.mapInPandas(_count_stems, "stem string, n long, squares long, bad long, docs long").groupBy("stem").agg(
+        *(F.sum(c).alias(c) for c in ("n", "squares", "bad", "docs"))).where(F.col("docs") >= min_docs).checkpoint()
+    least = 2 * math.log(max(counts.count(), 1))
+    n, bad, good, share = F.col("n"), F.col("bad"), F.col("n") - F.col("bad"), toxic / (toxic + clean)
+    surprise = bad * F.log(bad / (n * share)) + F.when(good > 0, good * F.log(good / (n * (1 - share)))).otherwise(0.0)
+    strong = counts.where(bad * clean >= min_ratio * toxic * good).select(
+        "stem", surprise.alias("surprise"), (2 * surprise * n / F.col("squares")).alias("evidence"),
+        F.log((bad + 0.5) / toxic / ((good + 0.5) / clean)).alias("weight"))
+    kept: dict[str, float] = {}
+    # The best beginning of a family of words stands for all of them; of equal ones, the longest.
+    for r in sorted(strong.where(F.col("evidence") >= least).collect(), key=lambda r: (-r["surprise"], -len(r["stem"]), r["stem"])):
+        if not any(r["stem"].startswith(k) or k.startswith(r["stem"]) for k in kept):
+            kept[r["stem"]] = r["weight"]
     return kept
 
 
@@ -99,7 +120,7 @@ def learn_lexicon(sample: DataFrame, min_share: float = 0.03, min_docs: int = 4,
 class ToxicityModel:
     """A fitted scorer: the lexicon, the trees, and the curve from their margin to a probability."""
 
-    lexicon: list[str]
+    lexicon: dict[str, float]
     trees: GBTClassificationModel | None
     curve: IsotonicRegressionModel | None
     prior: float
