@@ -132,3 +132,17 @@ def test_pseudonymise(spark, odd, empty):
     assert len(set(re.findall(r"\S+@\S+[a-z]", row.text))) == 1
     assert sorted(map(str, pseudonymise(odd, "k").collect())) == sorted(map(str, odd.collect()))
     assert pseudonymise(empty, "k").count() == 0
+
+
+def test_names_phones_and_secrets_of_ordinary_text():
+    # Made-up people, numbers and secrets.
+    s = Surrogates("k")
+    text, n = s.rewrite("Olivia Brown met Anna Schmidt. Schmidt's dog likes Anna. Dr. Zorblat and Mrs. Quenby Vole came; Zorblat left.")
+    assert n == 7 and not re.search("Olivia|Brown|Anna|Schmidt|Zorblat|Quenby|Vole", text)
+    first, last = re.search(r"met (\w+) (\w+)\.", text).groups()
+    assert f"{last}'s dog likes {first}." in text
+    for phone in ("555-123-4567", "030 1234567", "01 23 45 67 89", "(030) 1234567"):
+        new, n = s.rewrite(f"Call {phone} now")
+        assert n == 1 and phone not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {phone} now")
+    new, n = s.rewrite('{"password": "abc123def456", "on": "05/12/2023 14:30", "or": "2024-01-15"}')
+    assert n == 1 and new.startswith('{"password": "') and "abc123def456" not in new and new.endswith('", "on": "05/12/2023 14:30", "or": "2024-01-15"}')

@@ -27,26 +27,58 @@ LETTER_SETS = [
 HEX = "0123456789abcdef"
 
 # First names by script and gender.
-FIRST_NAMES = {
-    "latin female": ["Alice", "Anna", "Barbara", "Carmen", "Charlotte", "Claire", "Elizabeth", "Emily", "Emma", "Hannah", "Jennifer",
-                     "Julia", "Karen", "Laura", "Linda", "Lucia", "Maria", "Mary", "Patricia", "Sarah", "Sophie", "Susan"],
-    "latin male": ["Andreas", "Antonio", "Carlos", "Charles", "Daniel", "David", "Hans", "James", "Jean", "John", "Joseph",
-                   "Juan", "Klaus", "Matthew", "Michael", "Paul", "Peter", "Pierre", "Richard", "Robert", "Thomas", "William"],
-    "cyrillic female": ["Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна", "Юлия"],
-    "cyrillic male": ["Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей", "Юрий"],
-}
+FIRST_NAMES = {kind: names.split() for kind, names in {
+    "latin female": """
+        Abigail Adele Agnes Aisha Alexandra Alice Alicia Amanda Amelia Amy Ana Andrea Angela Anita Anke Anna Anne Annette Antonia Astrid Audrey
+        Ava Barbara Beatrice Beatriz Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Catherine Cecilia Chantal Charlotte Chloe Christina Christine
+        Claire Clara Claudia Cristina Cynthia Deborah Denise Diana Donna Dorothy Elena Elisabeth Elise Elizabeth Ella Ellen Emily Emma Erika Esther Eva Evelyn
+        Fatima Florence Francesca Franziska Gabriela Gabriele Gisela Gloria Greta Hannah Heather Heike Helen Helga Ingrid Irene Isabel Isabella Jacqueline Jana
+        Jane Janet Jennifer Jessica Joan Johanna Josephine Joyce Judith Julia Julie Karen Karin Katharina Katherine Kathleen Kelly Kimberly Laura Lauren Lea Lena
+        Leonie Linda Lisa Louise Lucia Lucy Luisa Madison Manon Margaret Margarita Maria Marie Marion Marta Martha Martina Mary Megan Melanie Melissa Mercedes
+        Mia Michelle Monica Monika Nancy Natalie Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Raquel Rebecca Renate Rosa Rosario
+        Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Simone Sofia Sonia Sophia Sophie Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valerie
+        Vanessa Veronica Victoria Virginia Yolanda Yvonne Zoe""",
+    "latin male": """
+        Aaron Adam Adrian Ahmed Alan Albert Alberto Alejandro Alexander Ali Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd
+        Brandon Brian Bruno Carlos Charles Christian Christopher Daniel David Dennis Diego Dieter Dominik Donald Douglas Edward Emil Enrique Eric Ethan Eduardo
+        Fabian Felix Fernando Francisco Frank Franz Gary George Gerald Gerhard Gregory Guillaume Hans Harold Heinrich Helmut Henri Henry Hugo Ibrahim Ivan Jack
+        Jacob Jacques James Jan Jason Javier Jean Jeffrey Jens Jeremy Joachim John Jonas Jonathan Jorge Jose Joseph Joshua Juan Julien Justin Karl Keith Kenneth
+        Kevin Klaus Larry Laurent Lawrence Leon Liam Louis Luca Lucas Luis Lukas Manuel Marc Marcel Marco Marcus Mario Mark Markus Martin Matthew Matthias Max
+        Michael Michel Miguel Mohamed Mohammed Nathan Nicholas Nicolas Noah Oliver Oscar Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael
+        Ralph Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Sven Theo Thomas Timothy Tobias Tyler Uwe
+        Vincent Walter Werner William Wolfgang Zachary""",
+    "cyrillic female": """
+        Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Евгения Екатерина Елена Елизавета Ирина Ксения Лариса Любовь
+        Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана София Тамара Татьяна Юлия""",
+    "cyrillic male": """
+        Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Георгий Григорий Денис Дмитрий
+        Евгений Иван Игорь Илья Кирилл Константин Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий""",
+}.items()}
 _NAME_LIST = {name: names for names in FIRST_NAMES.values() for name in names}
+_BY_LETTER = {name[0]: [n for n in sorted(_NAME_LIST, key=len, reverse=True) if n[0] == name[0]] for name in _NAME_LIST}
+_LISTED = "(?:" + "|".join(f"{letter}(?:{'|'.join(n[1:] for n in names)})" for letter, names in _BY_LETTER.items()) + ")"
+_CAPITALISED = r"[A-ZА-ЯЁÀ-Ý](?:\w|['’-](?=\w\w))*[a-zа-яёß-ÿ](?!\w)"
+_TITLE = (r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Sir|Herrn?|Frau|Monsieur|Madame|Señora?|Doña|[Гг]осподин|[Гг]оспожа) (?:(?:Dr|Prof)\. )*")
+_INTRODUCTION = (r"(?:[Mm]y name is|[Ii]ch hei(?:ß|ss)e|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут) ")
 
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key))\s*[=:]\s*[\"']?[A-Za-z0-9_/+-]{8,}",
+    "secret": r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key))[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9_/+-]{8,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+             # National forms: ten digits in groups, or a leading 0 and 8 to 11 more digits that are no date.
+             r"|(?<![\w.+-])\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}(?![ .-]?\d|\w)"
+             r"|(?<![\w.+-])(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ .-]?\d|\w))"
+             r"(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,4})*(?![ .-]?\d|\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "name": r"(?<!\w)(?:" + "|".join(sorted(_NAME_LIST, key=len, reverse=True)) + r") [A-ZА-ЯÀ-Ü][\w'-]*[a-zа-яß-ü](?!\w)",
+    "name": rf"(?<!\w){_LISTED} {_CAPITALISED}",
+    "titled": rf"(?<!\w){_TITLE}{_CAPITALISED}(?: {_CAPITALISED})?",
+    "introduced": rf"(?<!\w){_INTRODUCTION}{_CAPITALISED}(?: {_CAPITALISED})?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _HINT = re.compile(r"[@=:\d]")
+_PERSON = re.compile("|".join(PATTERNS[kind] for kind in ("name", "titled", "introduced")))
+_HEAD = re.compile(f"{_TITLE}|{_INTRODUCTION}|")
 
 
 def luhn(digits: str) -> int:
@@ -113,22 +145,49 @@ class Surrogates:
             octets = lambda v: all(int(p) < 256 and str(int(p)) == p for p in v.split(".")) and shape(v) == shape(value)
             return self.permute(value, kind, ["0123456789"], octets if octets(value) else lambda v: True)
         if kind == "phone":
-            head = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", value)[0]  # the country stays
+            head = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|\(?0|", value)[0]  # the country or the leading 0 stays
             return head + self.permute(value[len(head):], kind + head, ["0123456789"])
         if kind == "card":
             rest = luhn(re.sub(r"\D", "", value))
             return value[0] + self.permute(value[1:], kind + value[0], ["0123456789"],
                                            lambda v: luhn(re.sub(r"\D", "", value[0] + v)) == rest)
-        first, last = value.split(" ", 1)
-        names = _NAME_LIST[first]
-        moved = self._shuffle([(self._shuffle([names.index(first)], [len(names)], kind, True)[0] + 1) % len(names)], [len(names)], kind)
-        return names[moved[0]] + " " + self.permute(last, kind, LETTER_SETS)
+        head = "" if kind == "name" else _HEAD.match(value)[0]
+        return head + " ".join(new for _, new in self.name_parts(kind, value))
+
+    def name_parts(self, kind: str, value: str) -> list[tuple[str, str]]:
+        """Each part of a person's name with its surrogate.  A single name after a title is a surname."""
+        parts = (value if kind == "name" else value[_HEAD.match(value).end():]).split(" ")
+        firsts = 0 if kind == "titled" and len(parts) == 1 else 1
+        return [(part, self.first_name(part) if i < firsts else self.permute(part, "name", LETTER_SETS)) for i, part in enumerate(parts)]
+
+    def first_name(self, name: str) -> str:
+        names = _NAME_LIST.get(name)
+        if not names:
+            return self.permute(name, "first name", LETTER_SETS, lambda v: v not in _NAME_LIST)
+        moved = self._shuffle([(self._shuffle([names.index(name)], [len(names)], "name", True)[0] + 1) % len(names)], [len(names)], "name")
+        return names[moved[0]]
 
     def rewrite(self, text: str | None) -> tuple[str | None, int]:
-        """The text with all entities replaced, and how many there were."""
-        if not text or not (_HINT.search(text) or any(name in text for name in _NAME_LIST)):
+        """The text with all entities replaced, and how many there were.
+
+        A part of a person's name that stands alone elsewhere in the text gets the same surrogate as in the full name.
+        """
+        if not text or not (_HINT.search(text) or _PERSON.search(text)):
             return text, 0  # most texts: no entity can match
-        return ENTITY.subn(lambda m: self.replace(m.lastgroup, m[0]), text)
+        found, people = list(ENTITY.finditer(text)), {}
+        for m in found:
+            if m.lastgroup in ("name", "titled", "introduced"):
+                people = dict(self.name_parts(m.lastgroup, m[0])) | people
+        alone = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(people, key=len, reverse=True))) + r")(?!\w)") if people else None
+        out, at, count = [], 0, len(found)
+        for start, end, new in [*((m.start(), m.end(), self.replace(m.lastgroup, m[0])) for m in found), (len(text), len(text), "")]:
+            between = text[at:start]
+            if alone:
+                between, n = alone.subn(lambda m: people[m[0]], between)
+                count += n
+            out += [between, new]
+            at = end
+        return "".join(out), count
 
 
 def replace_entities(text: Column, secret: str) -> Column:
