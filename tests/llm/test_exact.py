@@ -153,6 +153,12 @@ def test_near_copies_odd_rows(odd, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_rows_without_words_stay_when_others_repeat(spark):
+    rows = [(1, "some words", "a"), (1, "some words", "b"), (7, None, "a"), (7, None, "b"), (None, "", "a"), (None, "", "b"), (8, " ", "a")]
+    left = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(str(r.doc_id) + r.source for r in left if r.doc_id != 1) == ["7a", "7b", "8a", "Nonea", "Noneb"] and len(left) == 6
+
+
 def test_captures(spark):
     # Made-up pages: repeated payloads, a payload with record markers, NULLs, and one URL with many captures.
     pages = [(i, f"http://s{i % 7}.Example.com:80/p{i}?q#f", f"<p>é{i % 40}</p>\r\n\r\nWARC/1.1\r\n") for i in range(900)]

@@ -170,5 +170,6 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     repeated = found.groupBy(key, "digest").agg(F.count("*").alias("n"), F.max("keep").alias("keep")).where("keep and n > 1")
     if repeated.isEmpty():
         return docs.join(kept, same, "left_semi")
-    # Rows that repeat both key and text cannot be told apart by them; one of each is taken.
-    return docs.join(kept.distinct(), same, "left_semi").dropDuplicates([key, text])
+    # Rows that repeat both key and text cannot be told apart by them; one of each is taken.  Those without words all stay.
+    own = F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(None)).otherwise(F.monotonically_increasing_id())
+    return docs.join(kept.distinct(), same, "left_semi").withColumn("_own", own).dropDuplicates([key, text, "_own"]).drop("_own")
