@@ -1,10 +1,10 @@
-"""Similarity join on word shingles: MinHash LSH forest, then exact verification.
+"""Similarity join on word shingles: banded MinHash, then exact verification.
 
-Each distinct text has one MinHash signature per tree.  Sorted, a tree's
-signatures form a prefix trie; texts below one trie node are candidates.  The
-matched prefix is shortened from the full signature until a pair at the threshold
-is expected in a common node of some tree with the target recall.  Candidates are
-then compared by their full shingle sets.
+Each distinct text has one hash per band, made of its least shingle hashes under
+several orders; texts with a band's hash in common are candidates.  All bands use
+the same number of orders: the largest with which a pair at the threshold is
+expected to share a band with the target recall.  Candidates are then compared by
+their full shingle sets.
 
 Copies of one text are compared once.  Verification works on blocks of texts and
 returns counts and spanning edges, never the pairs themselves.
