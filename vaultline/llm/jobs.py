@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from vaultline.llm.captures import CaptureArchive
 from vaultline.llm.decontaminate import find_contamination
 from vaultline.llm.language import learn_profiles, predict_language
 from vaultline.llm.language_model import score_texts
+from vaultline.llm.mixing import cycle_weights, mix_sources
 from vaultline.llm.near_copies import near_copies
 from vaultline.llm.packing import pack_by_length
 from vaultline.llm.quality import quality_verdicts
+from vaultline.llm.ranked_search import rank_documents
 from vaultline.llm.sharding import assign_shards
+from vaultline.llm.spelling import count_words, group_variants, thin_out
 from vaultline.llm.surrogates import replace_entities
 from vaultline.llm.text import text_fold, words
 from vaultline.llm.toxicity import fit_toxicity
@@ -84,3 +89,21 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced by surrogates."""
     changed = replace_entities(F.col("text"), surrogate_secret(spark)).alias("changed")
     return SourceTables(spark, tables_dir).table("documents").select("doc_id", changed).select("doc_id", "changed.*")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item's terms."""
+    t = SourceTables(spark, tables_dir)
+    return rank_documents(t.table("documents"), t.table("benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of 1.5 times all words, its sources weighted 3, 1 and 2 in turn, none taken more than twice."""
+    docs = SourceTables(spark, tables_dir).table("documents")
+    return mix_sources(docs, cycle_weights(docs, [3, 1, 2]), share=1.5)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of seven letters or more with the frequent word each is a variant of, after misspelling one use in 31."""
+    docs = SourceTables(spark, tables_dir).table("documents")
+    return group_variants(count_words(docs, min_length=7, min_count=2, alter=partial(thin_out, every=31)))

@@ -41,18 +41,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def hash_words(texts: list[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts: list[str | None], lower: bool = False, breaks: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of ``texts`` at once.
 
     Returns the words' 64-bit hashes in order, the position of each text's
     first word in them (one entry more than texts), and each word's last three
-    bytes as one integer.  ``lower`` folds A-Z only.
+    bytes as one integer.  ``lower`` folds A-Z only.  ``breaks`` flags the bytes
+    between words (white space, which must be among them, by default).
     """
     raw = [(t or "").encode() for t in texts]
     buf = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     if lower:
         buf = _LOWER[buf]
-    space = _IS_SPACE[buf]
+    space = breaks[buf]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space)).astype(np.int8)))
     starts, ends = edge[::2], edge[1::2]
     offsets = np.concatenate(([0], np.cumsum([len(r) + 1 for r in raw])))
