@@ -53,3 +53,12 @@ def test_recent_rejoiner_keeps_earlier_spells(spark):
     rows = [(1, 7, day(1, 3), day(1, 20)), (1, 7, day(2, 2), day(2, 9)), (1, 7, day(3, 5), None)]
     spells = spark.createDataFrame(rows, "group_id long, user_id long, spell_start timestamp_ntz, spell_end timestamp_ntz")
     assert [r.prior_spells for r in risk.numbered_spells(spells).orderBy("spell_start").collect()] == [0, 1, 2]
+
+
+def test_unfinished_months_teach_nothing(spark):
+    # Made-up snapshots of one month that is over and one that is not; in both, one of two members left.
+    at = lambda m, d: dt.datetime(2024, m, d)
+    rows = [(dt.date(2024, month, 1), end) for month in (1, 3) for end in (at(month, 9), None)]
+    snaps = spark.createDataFrame(rows, "snap date, spell_end timestamp_ntz")
+    got = [(r.snap.month, r.label) for r in risk.labelled(snaps, at(3, 20)).collect()]
+    assert sorted(got) == [(1, 0.0), (1, 1.0)]

@@ -76,10 +76,14 @@ def snapshot_features(snaps: DataFrame, msgs: DataFrame) -> DataFrame:
 
 
 def labelled(features: DataFrame, as_of, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Snapshots whose outcome is known, with ``label`` 1.0 when the spell ended within the horizon."""
+    """Snapshots whose whole horizon has passed, with ``label`` 1.0 when the spell ended within it.
+
+    A later snapshot is left out even if the member has left already: those who
+    stayed are not known yet, so only leavers would remain.
+    """
     horizon_end = F.col("snap").cast("timestamp_ntz") + F.expr(f"INTERVAL {horizon_days} DAYS")
     left = F.col("spell_end").isNotNull() & (F.col("spell_end") < horizon_end)
-    return features.where(left | (horizon_end <= ts_literal(as_of))).withColumn("label", left.cast("double"))
+    return features.where(horizon_end <= ts_literal(as_of)).withColumn("label", left.cast("double"))
 
 
 def fit(train: DataFrame, path: str) -> PipelineModel:

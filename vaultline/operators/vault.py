@@ -266,6 +266,16 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
         .where(F.col("load_dt") >= F.col("_linked_at"))
         .select(LINK_KEY, "user_id_from", "event", F.col("datetime").alias("event_dt"), "load_dt")
     )
+    rows = not_stored_before(rows, existing)
+    return rows.select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src"))
+
+
+def not_stored_before(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """History rows, each with the load that stores it, that no earlier load has stored.
+
+    Of equal (link, event, time) keys only the rows of the first load stay, all its
+    copies included.  NULL equals nothing, so rows with a NULL event or time always stay.
+    """
     comparable = F.col("event").isNotNull() & F.col("event_dt").isNotNull()
     first_load = F.min("load_dt").over(Window.partitionBy(LINK_KEY, "event", "event_dt"))
     rows = rows.withColumn("_first", F.when(comparable, first_load)).where(
@@ -273,4 +283,4 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
     )
     if existing is not None:
         rows = _anti_on_history(rows, existing, null_safe=False, earlier_loads=True)
-    return rows.select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src"))
+    return rows
