@@ -78,15 +78,15 @@ def test_ingest_counts_and_reasons(golden):
 
 
 def test_reject_limit(golden, spark):
-    from vaultline.operators.staging import RejectLimitExceeded
+    from vaultline.operators.staging import RejectLimitExceeded, read_staging
 
     files = golden["files"]
     root = os.path.join(golden["scratch"], "wh")
     jobs.staging_load_from_files(files, root, LOAD, reject_max=5)
-    before = spark.read.parquet(root + "/staging").count()
+    before = read_staging(spark, root).count()
     with pytest.raises(RejectLimitExceeded):
         jobs.staging_load_from_files(files, root, LOAD, reject_max=4)
-    assert spark.read.parquet(root + "/staging").count() == before == 11
+    assert read_staging(spark, root).count() == before == 11
 
 
 def test_profile_distribution_nulls(golden):

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+import tempfile
+
 from pyspark.sql import functions as F
 
+from vaultline.operators import messages, rolling
 from vaultline.operators import reports as rep
 from vaultline.operators import sketches as sk
 from vaultline.plans import sketches
@@ -83,3 +88,36 @@ def test_approx_profile_within_two_percent(spark, sf_mid):
     assert est.total_events == exact.total_events
     assert abs(est.unique_groups_estimate - exact.unique_groups) <= 0.02 * exact.unique_groups
     assert abs(est.unique_users_estimate - exact.unique_users) <= 0.02 * exact.unique_users
+
+
+def _exact_rolling(sent, days=30):
+    """(group, day) to distinct authors of the last ``days`` days, from (group, day, author) triples."""
+    by_group = {}
+    for g, day, user in sent:
+        by_group.setdefault(g, {}).setdefault(day, set()).add(user)
+    return {(g, day): len(set().union(*(u for d, u in found.items() if 0 <= (day - d).days < days)))
+            for g, found in by_group.items() for day in found}
+
+
+def test_rolling_authors_within_bounds(spark, sf_mid):
+    t = tables(spark, sf_mid)
+    sent = messages.group_messages(t.l_groups_dialogs, t.l_user_message, t.h_dialogs)
+    exact = _exact_rolling((r.hk_group_id, r.message_ts.date(), r.hk_user_id) for r in sent.collect())
+    got = {(r[0], r[1]): r[2] for r in sketches.rolling_active_authors(spark, sf_mid).collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - n) / n for k, n in exact.items()]
+    assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def test_rolling_authors_in_any_order_of_loads(spark):
+    # Made-up messages of one busy and one quiet group, in three loads that overlap in time; one is repeated.
+    draw = random.Random(9)
+    rows = [(i, draw.choice([1, 1, 1, 2]), draw.randrange(3000), dt.datetime(2023, 1, 1) + dt.timedelta(days=draw.randrange(70))) for i in range(9000)]
+    df = spark.createDataFrame(rows, "hk_message_id long, hk_group_id long, hk_user_id long, message_ts timestamp_ntz")
+    store = rolling.author_store(spark, tempfile.mkdtemp(prefix="rolling-"))
+    for load in (2, 0, 1, 0):
+        part = df.where(f"hk_message_id % 3 = {load}")
+        rolling.add_messages(store, f"load-{load}", part, part, part)
+    exact = _exact_rolling((g, ts.date(), u) for _, g, u, ts in rows)
+    got = {(r[0], r[1]): r[2] for r in rolling.rolling_authors(store).collect()}
+    assert set(got) == set(exact) and max(abs(got[k] - n) / n for k, n in exact.items()) <= 0.05

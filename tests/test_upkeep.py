@@ -11,10 +11,10 @@ import pytest
 
 from tests.conftest import assert_matches_sql, bag
 from vaultline.operators import replay, vault, withdrawal
-from vaultline.operators.staging import STAGING_COLUMNS, staged
+from vaultline.operators.staging import STAGING_COLUMNS, STAGING_SCHEMA, staged
 from vaultline.plans import upkeep
 
-LOG = replay.STAGING_SCHEMA
+LOG = STAGING_SCHEMA
 night = lambda n: dt.datetime(2023, 1, 1, 3) + dt.timedelta(days=n)
 
 

@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from vaultline.operators import reports as rep
 from vaultline.operators import vault
 from vaultline.operators.publication import REJECT_SCHEMA
-from vaultline.operators.replay import STAGING_SCHEMA
-from vaultline.operators.staging import LOG_COLUMNS, REJECT_MAX, STAGING_COLUMNS, check_reject_limit, load_id, with_lineage
+from vaultline.operators.staging import (
+    LOG_COLUMNS,
+    REJECT_MAX,
+    STAGING_COLUMNS,
+    STAGING_SCHEMA,
+    check_reject_limit,
+    load_id,
+    with_lineage,
+)
 from vaultline.session import ensure_checkpoint_dir
 from vaultline.sources import csv as csvp
 from vaultline.sources import landing as land

@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import hash_key
 from vaultline.operators import vault
 from vaultline.operators.skew import salted_lookup
-from vaultline.operators.staging import STAGING_COLUMNS, load_id, staged, ts_literal
+from vaultline.operators.staging import STAGING_COLUMNS, STAGING_SCHEMA, load_id, staged, ts_literal
 from vaultline.session import ensure_checkpoint_dir
 from vaultline.sources.runs import RunStore, StoredTable
 
-STAGING_SCHEMA = (
-    "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz, "
-    "load_dt timestamp_ntz, load_src string"
-)
 PAIR = ["user_id", "group_id"]
 
 

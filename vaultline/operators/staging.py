@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import clean_event
+from vaultline.sources.runs import RunStore, StoredTable
 
 # Column order of the staging table.
 STAGING_COLUMNS = ["group_id", "user_id", "user_id_from", "event", "datetime", "load_dt", "load_src"]
 LOG_COLUMNS = ["group_id", "user_id", "user_id_from", "event", "datetime"]
+STAGING_SCHEMA = (
+    "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz, "
+    "load_dt timestamp_ntz, load_src string"
+)
 
 # Loads are aborted once this many rows are refused.
 REJECT_MAX = 10000
@@ -75,6 +80,40 @@ def check_reject_limit(reject_count: int, reject_max: int = REJECT_MAX) -> None:
         raise RejectLimitExceeded(f"{reject_count} rows refused; the limit is {reject_max}")
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Full refresh of a stored table."""
-    df.write.mode("overwrite").parquet(path)
+def _staging_store(spark: SparkSession, root: str) -> RunStore:
+    return RunStore(spark, f"{root}/staging", {"group_log": StoredTable(STAGING_SCHEMA)})
+
+
+def replace_staging(rows: DataFrame, root: str, load: str, expected: int | None = None) -> DataFrame:
+    """Full refresh of the staging table under ``root``: write new folders, then switch readers to them at once.
+
+    A stop at any point leaves the old or the new table.  Raises, and keeps the old
+    table, when other than ``expected`` rows were written.
+    """
+    store = _staging_store(rows.sparkSession, root)
+    run = f"{load}-{len(store.recorded()) + 1}"
+    written = store.write(run, "group_log", rows.select(*STAGING_COLUMNS))
+    if expected is not None and written != expected:
+        raise RuntimeError(f"{expected} rows accepted, {written} written")
+    store.record(run, ["group_log"])
+    return store.latest("group_log")
+
+
+def read_staging(spark: SparkSession, root: str) -> DataFrame:
+    """The staging table under ``root`` as last replaced; empty before the first load."""
+    return _staging_store(spark, root).latest("group_log")
+
+
+def write_loads(rows: DataFrame, path: str, loads: list, loads_per_write: int = 100) -> DataFrame:
+    """Store each load in a folder of its own; returns ``load_dt, written``, counted while the rows are written."""
+    counts = []
+    for i in range(0, len(loads), loads_per_write):
+        some = loads[i:i + loads_per_write]
+        seen = Observation(f"loads from {load_id(some[0])}")
+        per_load = [F.count_if(F.col("load_dt") == ts_literal(x)).alias(f"n{j}") for j, x in enumerate(some)]
+        (rows.where(F.col("load_dt").between(ts_literal(some[0]), ts_literal(some[-1])))
+         .withColumn("load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss")).observe(seen, *per_load)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
+        found = seen.get
+        counts += [(x, int(found.get(f"n{j}", 0))) for j, x in enumerate(some)]
+    return rows.sparkSession.createDataFrame(counts, "load_dt timestamp_ntz, written long")

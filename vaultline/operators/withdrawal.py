@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key
 from vaultline.operators import vault
-from vaultline.operators.replay import PAIR, STAGING_SCHEMA
+from vaultline.operators.replay import PAIR
+from vaultline.operators.staging import STAGING_SCHEMA
 from vaultline.session import ensure_checkpoint_dir
 from vaultline.sources.runs import RunStore, StoredTable
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import reports as rep
+from vaultline.operators import rolling
 from vaultline.operators import sketches as sk
 from vaultline.plans.common import link_of, tables
+from vaultline.session import work_dir
 
 
 def approx_members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +50,11 @@ def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("jaccard").alias("jaccard_estimate"))
 
 
+def rolling_active_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct authors per group over 30 days, from messages that arrive in one load a year."""
+    t = tables(spark, tables_dir)
+    store = rolling.author_store(spark, work_dir(spark, "rolling_active_authors"))
+    year = F.year("load_dt")
+    for r in t.h_dialogs.select(year.alias("year")).distinct().orderBy("year").collect():
+        rolling.add_messages(store, f"year-{r.year}", t.l_groups_dialogs, t.l_user_message, t.h_dialogs.where(year == r.year))
+    return rolling.rolling_authors(store).withColumnRenamed("authors_estimate", "authors_30d_estimate")

@@ -55,8 +55,7 @@ def staging_load_run(spark: SparkSession, log: DataFrame, root: str, load_dt, lo
     (rejects.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(f"{root}/rejects"))
     stg.check_reject_limit(int(obs.get["rows"]), reject_max)
-    stg.replace_table(stg.staging_rows(accepted, load_dt, load_src), f"{root}/staging")
-    return spark.read.parquet(f"{root}/staging")
+    return stg.replace_staging(stg.staging_rows(accepted, load_dt, load_src), root, lid)
 
 
 STAGING_LOAD_SQL = f"""SELECT group_id, user_id, user_id_from, {clean_event_sql()} AS event, datetime,
@@ -123,17 +122,13 @@ FROM clean_log GROUP BY ALL"""
 def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per nightly load: input, accepted, refused and written rows, and whether they reconcile.
 
-    All loads are written in one job, each to its own staging partition; the
-    written count of a load is read from what was stored.  Raises when any
-    load fails to reconcile.
+    Each load is written to its own staging partition, and its rows are counted
+    as they are written.  Raises when any load fails to reconcile.
     """
     log = tables(spark, tables_dir).group_log
-    root = work_dir(spark, "row_count_reconciliation")
-    accepted = stg.staged(log).withColumn("load_id", F.date_format("load_dt", "yyyyMMdd_HHmmss"))
-    accepted.write.mode("overwrite").partitionBy("load_id").parquet(f"{root}/staging")
-    written = (
-        spark.read.parquet(f"{root}/staging").groupBy("load_dt").agg(F.count(F.lit(1)).alias("written"))
-    )
+    # One load time per night: a bounded list.
+    loads = [r.load_dt for r in log.select("load_dt").distinct().orderBy("load_dt").collect()]
+    written = stg.write_loads(stg.staged(log), f"{work_dir(spark, 'row_count_reconciliation')}/staging", loads)
     counts = log.groupBy("load_dt").agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(stg.has_keys()).alias("accepted"),
