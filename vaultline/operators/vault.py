@@ -16,14 +16,13 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.keys import hash_key
 from vaultline.operators.skew import salted_lookup
 from vaultline.operators.staging import with_lineage
-from vaultline.session import is_missing_path
+from vaultline.sources.buckets import BUCKETS, BucketedTable
 
 LINK_KEY = "hk_l_user_group_activity"
 LINK_COLUMNS = [LINK_KEY, "hk_user_id", "hk_group_id", "load_dt", "load_src"]
@@ -81,17 +80,31 @@ def link_delta(
     """Link rows to append: qualifying pairs not in ``existing``, stamped with the load."""
     rows = link_candidates(staging, h_users, h_groups)
     if existing is not None:
-        stored = relevant_history(existing.select("hk_user_id", "hk_group_id"), rows, ["hk_user_id", "hk_group_id"])
-        rows = rows.join(stored, ["hk_user_id", "hk_group_id"], "left_anti")
+        rows = rows.join(*_same_link(rows, existing), "left_anti")
     return with_lineage(rows, load_dt, load_src).select(*LINK_COLUMNS)
 
 
+def _equal_beside_key(a: Column, b: Column) -> Column:
+    """``a = b`` as a condition beside the join key.
+
+    As an equality it would become a part of the key, and tables dealt into buckets
+    by the link key alone would be shuffled again.
+    """
+    return a.between(b, b)
+
+
+def _same_link(rows: DataFrame, link: DataFrame, *more: Column) -> tuple[DataFrame, Column]:
+    """The link's keys, renamed, with ``more`` columns, and the condition that joins them to ``rows`` by link key and pair."""
+    stored = link.select(F.col(LINK_KEY).alias("_hk"), F.col("hk_user_id").alias("_u"), F.col("hk_group_id").alias("_g"), *more)
+    same = (rows[LINK_KEY] == stored["_hk"]) & _equal_beside_key(rows["hk_user_id"], stored["_u"])
+    return stored, same & _equal_beside_key(rows["hk_group_id"], stored["_g"])
+
+
 def link_key_map(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame) -> DataFrame:
     """(user_id, group_id) to link key, for every staged pair present in ``link``."""
     pairs = staging.select("user_id", "group_id").distinct()
-    keyed = pair_hub_keys(pairs, h_users, h_groups)
-    stored = link.select(LINK_KEY, "hk_user_id", "hk_group_id")
-    return keyed.join(stored, ["hk_user_id", "hk_group_id"]).select("user_id", "group_id", LINK_KEY)
+    keyed = pair_hub_keys(pairs, h_users, h_groups).withColumn(LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
+    return keyed.join(*_same_link(keyed, link), "left_semi").select("user_id", "group_id", LINK_KEY)
 
 
 def satellite_rows(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame) -> DataFrame:
@@ -102,19 +115,8 @@ def satellite_rows(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame,
     )
 
 
-def relevant_history(existing: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows whose keys occur in ``rows``: all an anti join against ``rows`` can match.
-
-    A nightly delta touches few keys; filtering the stored history by a semi join
-    (broadcast by adaptive execution when the delta's keys are small) keeps
-    the rest of the history out of the anti join's shuffle.
-    """
-    return existing.join(rows.select(*keys).distinct(), keys, "left_semi")
-
-
 def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool, earlier_loads: bool = False) -> DataFrame:
     """Rows that are not stored yet; with ``earlier_loads``, stored rows of a row's own load do not count."""
-    existing = relevant_history(existing, rows, [LINK_KEY])
     ex = existing.select(
         F.col(LINK_KEY).alias("_hk"), F.col("event").alias("_event"), F.col("event_dt").alias("_event_dt"),
         F.col("load_dt").alias("_load_dt"),
@@ -122,12 +124,16 @@ def _anti_on_history(rows: DataFrame, existing: DataFrame, null_safe: bool, earl
     if null_safe:
         cond = (
             (rows[LINK_KEY] == ex["_hk"])
-            & rows["event"].eqNullSafe(ex["_event"])
-            & rows["event_dt"].eqNullSafe(ex["_event_dt"])
+            & (_equal_beside_key(rows["event"], ex["_event"]) | (rows["event"].isNull() & ex["_event"].isNull()))
+            & (_equal_beside_key(rows["event_dt"], ex["_event_dt"]) | (rows["event_dt"].isNull() & ex["_event_dt"].isNull()))
         )
     else:
         # Plain equality: a NULL event or time never matches, so such rows are inserted again.
-        cond = (rows[LINK_KEY] == ex["_hk"]) & (rows["event"] == ex["_event"]) & (rows["event_dt"] == ex["_event_dt"])
+        cond = (
+            (rows[LINK_KEY] == ex["_hk"])
+            & _equal_beside_key(rows["event"], ex["_event"])
+            & _equal_beside_key(rows["event_dt"], ex["_event_dt"])
+        )
     if earlier_loads:
         cond = cond & (ex["_load_dt"] < rows["load_dt"])
     return rows.join(ex, cond, "left_anti")
@@ -159,46 +165,29 @@ def satellite_delta(
 
 
 class VaultStore:
-    """Stored link and satellite tables under one folder, one sub-folder per load.
+    """Stored link and satellite tables under one folder, both dealt into buckets by the link key.
 
-    Each load writes only its own ``load_id=<id>`` partition, and reads the
-    others; a rerun of the same load rewrites its partition instead of adding
-    to it, so a restart after a failure leaves no duplicates.  Spark's output
-    committer publishes a partition's files only when its job commits.
+    Each load writes only its own partition, and reads the others; a rerun of
+    the same load rewrites its partition instead of adding to it, so a restart
+    after a failure leaves no duplicates.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.link_path = f"{self.root}/l_user_group_activity"
-        self.satellite_path = f"{self.root}/s_auth_history"
-
-    def _read(self, path: str, schema: str, columns: list[str], exclude_load: str | None) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            return self.spark.createDataFrame([], schema)
-        if exclude_load is not None:
-            df = df.where(F.col("load_id") != exclude_load)
-        return df.select(*columns)
+        self.links = BucketedTable(spark, f"{self.root}/l_user_group_activity", LINK_SCHEMA, LINK_KEY, buckets)
+        self.history = BucketedTable(spark, f"{self.root}/s_auth_history", SATELLITE_SCHEMA, LINK_KEY, buckets)
 
     def link(self, exclude_load: str | None = None) -> DataFrame:
-        return self._read(self.link_path, LINK_SCHEMA, LINK_COLUMNS, exclude_load)
+        return self.links.read(exclude_load)
 
     def satellite(self, exclude_load: str | None = None) -> DataFrame:
-        return self._read(self.satellite_path, SATELLITE_SCHEMA, SATELLITE_COLUMNS, exclude_load)
-
-    def _write(self, delta: DataFrame, path: str, load: str) -> int:
-        obs = Observation(f"rows_{load}")
-        delta.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/load_id={load}")
-        return int(obs.get["rows"])
+        return self.history.read(exclude_load)
 
     def load_link(self, staging, h_users, h_groups, load: str, load_dt, load_src: str = "s3") -> int:
         """Append the link rows of one load; returns the number of rows written."""
         delta = link_delta(staging, h_users, h_groups, self.link(exclude_load=load), load_dt, load_src)
-        return self._write(delta, self.link_path, load)
+        return self.links.write(delta, load)
 
     def load_satellite(
         self, staging, h_users, h_groups, load: str, load_dt, load_src: str = "s3", idempotent: bool = False
@@ -214,13 +203,13 @@ class VaultStore:
             load_src,
             idempotent=idempotent,
         )
-        return self._write(delta, self.satellite_path, load)
+        return self.history.write(delta, load)
 
     def link_rows_of(self, load: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.link_path}/load_id={load}").select(*LINK_COLUMNS)
+        return self.links.read(only_load=load)
 
     def satellite_rows_of(self, load: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.satellite_path}/load_id={load}").select(*SATELLITE_COLUMNS)
+        return self.history.read(only_load=load)
 
 
 def link_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, existing: DataFrame | None,
@@ -237,13 +226,11 @@ def link_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, ex
         .agg(F.min("load_dt").alias("load_dt"))
     )
     keyed = pair_hub_keys(firsts, h_users, h_groups)
-    rows = keyed.groupBy("hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt"))
+    rows = keyed.groupBy("hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt")).withColumn(
+        LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
     if existing is not None:
-        rows = rows.join(existing.select("hk_user_id", "hk_group_id"), ["hk_user_id", "hk_group_id"], "left_anti")
-    return rows.select(
-        hash_key("hk_user_id", "hk_group_id").alias(LINK_KEY), "hk_user_id", "hk_group_id", "load_dt",
-        F.lit(load_src).alias("load_src"),
-    )
+        rows = rows.join(*_same_link(rows, existing), "left_anti")
+    return rows.select(LINK_KEY, "hk_user_id", "hk_group_id", "load_dt", F.lit(load_src).alias("load_src"))
 
 
 def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame,
@@ -258,9 +245,10 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
     several parts; rows with a NULL event or time are inserted every time, as
     plain equality never matches them.
     """
-    pairs = pair_hub_keys(staging.select("user_id", "group_id").distinct(), h_users, h_groups)
-    linked = link.select(LINK_KEY, "hk_user_id", "hk_group_id", F.col("load_dt").alias("_linked_at"))
-    keys = pairs.join(linked, ["hk_user_id", "hk_group_id"]).select("user_id", "group_id", LINK_KEY, "_linked_at")
+    pairs = pair_hub_keys(staging.select("user_id", "group_id").distinct(), h_users, h_groups).withColumn(
+        LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
+    linked = _same_link(pairs, link, F.col("load_dt").alias("_linked_at"))
+    keys = pairs.join(*linked).select("user_id", "group_id", LINK_KEY, "_linked_at")
     rows = (
         staging.join(keys, ["user_id", "group_id"])
         .where(F.col("load_dt") >= F.col("_linked_at"))

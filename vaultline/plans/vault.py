@@ -254,11 +254,11 @@ def vault_refresh_run(
         stored = staged(delivery).select(*STAGING_COLUMNS)
         stored.where(F.col("load_dt") == ts_literal(chunk[-1])).write.mode("overwrite").parquet(state.staging_path)
         link_new = vault.link_by_load(stored, t.h_users, t.h_groups, state.store.link(exclude_load=run))
-        state.store._write(link_new, state.store.link_path, run)
+        state.store.links.write(link_new, run)
         sat_new = vault.satellite_by_load(
             stored, t.h_users, t.h_groups, state.store.link(), state.store.satellite(exclude_load=run)
         )
-        state.store._write(sat_new, state.store.satellite_path, run)
+        state.store.history.write(sat_new, run)
         spark.createDataFrame([(x,) for x in chunk], "load_dt timestamp_ntz").write.mode("append").parquet(
             state.loads_path)
     cohort = rep.oldest_groups(t.h_groups, cohort_size)
