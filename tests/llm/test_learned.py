@@ -100,6 +100,9 @@ def test_text_scores(spark, odd, empty):
         base = sum(math.log10((count[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(count[w] > 0 for w in ws), n)
+    # Sorted by language and in other files, the texts teach the same.
+    resorted = language_model.score_texts(docs.repartitionByRange(2, "text").sortWithinPartitions("text"), F.col("doc_id") % 3 == 0)
+    assert all(math.isclose(r.score, got[r.doc_id].score, rel_tol=1e-6) for r in resorted.collect())
     held = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert language_model.score_texts(odd, F.lit(False)).count() == 6

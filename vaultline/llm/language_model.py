@@ -29,7 +29,8 @@ CHUNK_WORDS = 3_000_000
 BATCH_WORDS = 400_000
 PIECE_CHARS = 1_000_000
 CHUNK_TYPE = ("chunk long, keys array<string>, held binary, sizes binary, ids binary, "
-              "words binary, trained binary, classes binary")
+              "words binary, trained binary, classes binary, draw binary")
+START_SHARE = 16  # the first rounds read one text in so many, drawn by hash over the whole corpus
 
 
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,7 +46,7 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trained = np.bincount(ids, np.repeat(~out, sizes), len(words)).astype(np.int64)
         row = {"chunk": (part << 32) + number, "keys": keys, "held": out.tobytes(), "sizes": sizes.astype(np.int64).tobytes(),
                "ids": ids.astype(np.int32).tobytes(), "words": words.tobytes(), "trained": trained.tobytes(),
-               "classes": classes[first].tobytes()}
+               "classes": classes[first].tobytes(), "draw": np.concatenate([p[5] for p in held]).tobytes()}
         number, held = number + 1, []
         return pd.DataFrame([row])
 
@@ -55,7 +56,7 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes, bounds, tail = hash_words(rows["text"].tolist(), lower=True)
             kinds = (mix(tail.astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int16) + np.int16(1)  # class 0: the end
             held.append((rows["key"].tolist(), rows["held_out"].to_numpy(bool), np.diff(bounds) + 1,
-                         np.insert(hashes, bounds[1:], END), np.insert(kinds, bounds[1:], 0)))
+                         np.insert(hashes, bounds[1:], END), np.insert(kinds, bounds[1:], 0), rows["draw"].to_numpy(np.int32)))
             if sum(len(p[3]) for p in held) >= CHUNK_WORDS:
                 yield chunk()
     if held:
@@ -147,38 +148,47 @@ class HiddenStates:
             total[at:at + size] += np.bincount(symbol, weight[:, i], size)
 
 
-def _train_rows(r, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's training texts as classes, one after the other, and their sizes."""
-    sizes, out = np.frombuffer(r.sizes, np.int64), np.frombuffer(r.held, bool)
-    seen = np.frombuffer(r.classes, np.int16)[np.frombuffer(r.ids, np.int32)]
-    use = ~out
-    if limit:
-        use = use & (np.cumsum(sizes * use) <= max(limit, sizes[use][0] if use.any() else 0))
-    return seen[np.repeat(use, sizes)], sizes[use]
+def _training_texts(drawn_only: bool):
+    """Chunks reduced to their training texts: classes one after the other, and sizes."""
 
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples():
+                sizes, use = np.frombuffer(r.sizes, np.int64), ~np.frombuffer(r.held, bool)
+                if drawn_only:
+                    use = use & (np.frombuffer(r.draw, np.int32) == 0)
+                seen = np.frombuffer(r.classes, np.int16)[np.frombuffer(r.ids, np.int32)[np.repeat(use, sizes)]]
+                if use.any():
+                    yield pd.DataFrame([{"seen": seen.tobytes(), "sizes": sizes[use].tobytes()}])
+
+    return reduce
 
-def _expected(model: HiddenStates | None, shares: np.ndarray, states: int, sample_words: int, seed: int):
-    """Counts of one Baum-Welch round; without a model, of a first fit to each chunk's beginning."""
+
+def _expected(model: HiddenStates):
+    """Expected counts of one Baum-Welch round, summed per task."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = 0
         for batch in batches:
             for r in batch.itertuples():
-                seen, sizes = _train_rows(r, None if model else sample_words)
-                if len(sizes):
-                    current = model or HiddenStates.guess(shares, states, seed)
-                    for _ in range(1 if model else 15):
-                        counts = current.run(seen, sizes, True)[1]
-                        current = HiddenStates.from_counts(counts, shares)
-                    total = total + counts
+                total = total + model.run(np.frombuffer(r.seen, np.int16), np.frombuffer(r.sizes, np.int64), True)[1]
         if not np.isscalar(total):
             yield pd.DataFrame({"at": np.arange(len(total)), "v": total})
 
     return count
 
 
+def fit_states(texts: DataFrame, model: HiddenStates, shares: np.ndarray, rounds: int) -> HiddenStates:
+    """Baum-Welch rounds over all of ``texts``; a model's size in numbers comes back from each round."""
+    for _ in range(rounds):
+        summed = texts.mapInPandas(_expected(model), "at int, v double").groupBy("at").agg(F.sum("v").alias("v")).collect()
+        if summed:
+            model = HiddenStates.from_counts(np.array([r["v"] for r in sorted(summed)]), shares)
+    return model
+
+
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", states: int = 6,
-                rounds: int = 2, sample_words: int = 200_000, seed: int = 3) -> DataFrame:
+                first_rounds: int = 12, rounds: int = 2, seed: int = 3) -> DataFrame:
     """One row per document with its log10 probability under the model learned from the other texts.
 
     ``held_out`` marks the documents that are scored without being learned from.
@@ -187,12 +197,14 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     end token; NULL and empty texts are the end token only.  Repeated rows each
     get a row; other columns are not read.
 
-    A first guess is fitted to ``sample_words`` words of one chunk; then each
-    of ``rounds`` Baum-Welch rounds reads all training texts.
+    ``first_rounds`` Baum-Welch rounds read one training text in ``START_SHARE``, drawn by
+    hash from the whole corpus; then each of ``rounds`` reads all.  So the scores
+    do not depend on the order of the texts, beyond rounding.
     """
     spark = docs.sparkSession
     kind = dict(docs.select(F.col(key).alias("key")).dtypes)["key"]
-    rows = docs.select(F.col(key).cast("string").alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"),
+                       F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(START_SHARE)).cast("int").alias("draw"))
     folder = work_dir(spark, "language-model")
     rows.mapInPandas(_encode, CHUNK_TYPE).write.parquet(f"{folder}/chunks")
     chunks = spark.read.schema(CHUNK_TYPE).parquet(f"{folder}/chunks")
@@ -209,18 +221,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     for r in known:
         shares[r["kind"]] += (r["c"] + 0.5 * r["v"]) / whole
 
-    model = None
-    coded = chunks.select("chunk", "held", "sizes", "ids", "classes")
-    first = coded.agg(F.min("chunk")).first()[0]
-    for i in range(rounds + 1 if n else 0):
-        part = coded.where(F.col("chunk") == first) if model is None else coded
-        found = part.mapInPandas(_expected(model, shares, states, sample_words, seed), "at int, v double")
-        summed = found.groupBy("at").agg(F.sum("v").alias("v")).collect()
-        if summed:
-            model = HiddenStates.from_counts(np.array([r["v"] for r in sorted(summed)]), shares)
-        elif model is None:  # the first chunk has no training text
-            model = HiddenStates.guess(shares, states, seed)
-    model = model or HiddenStates.guess(shares, states, seed)
+    coded = chunks.select("held", "sizes", "ids", "classes", "draw")
+    coded.mapInPandas(_training_texts(True), "seen binary, sizes binary").write.parquet(f"{folder}/start")
+    start = spark.read.schema("seen binary, sizes binary").parquet(f"{folder}/start")
+    model = fit_states(start, HiddenStates.guess(shares, states, seed), shares, first_rounds if n else 0)
+    model = fit_states(coded.mapInPandas(_training_texts(False), "seen binary, sizes binary"), model, shares, rounds if n else 0)
 
     def score(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         r = chunk.iloc[0]
@@ -240,6 +245,6 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         })
 
     located = types.select("chunk", "at", "word").join(counts.where("c > 0").select("word", "c"), "word").select("chunk", "at", "c")
-    scored = chunks.drop("words", "trained").groupBy("chunk").cogroup(located.groupBy("chunk")).applyInPandas(
+    scored = chunks.drop("words", "trained", "draw").groupBy("chunk").cogroup(located.groupBy("chunk")).applyInPandas(
         score, "key string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.select(F.col("key").cast(kind).alias(key), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
