@@ -87,7 +87,7 @@ def take_delivery(store: RunStore, manifest: DataFrame, landing_root: str, t, lo
     spark, run = store.spark, load_id(load_dt)
     if run not in {r.run for r in store.recorded()}:
         ensure_checkpoint_dir(spark)
-        check_arrivals(manifest, land.list_files(spark, landing_root))
+        check_arrivals(manifest, land.list_files(manifest, landing_root))
         parsed = csvp.parse_log_lines(land.decoded_lines(land.raw_lines(spark, landing_root))).checkpoint()
         per_file = parsed.groupBy("file_key").agg(
             F.count_if(F.col("rejected_reason").isNotNull()).alias("refused"), F.count_if(F.col("rejected_reason").isNull()).alias("accepted"))

@@ -20,8 +20,8 @@ STAGING_LOAD_TIME = "2023-06-15 03:00:00"
 TIER_AS_OF = "2024-03-01"
 # The tier job first lays the log out for this earlier date, then advances it.
 TIER_FIRST_AS_OF = "2023-12-01"
-# Bucket count of the clustered staging table.
-STAGING_BUCKETS = 16
+# The clustered staging table gets one bucket for so many rows, and at least so many buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 5_000_000, 16
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +192,8 @@ def clustered_staging_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = tables(spark, tables_dir).group_log
     path = work_dir(spark, "clustered_staging_write")
     table = "staging_group_log_" + uuid.uuid4().hex[:12]
-    write_clustered(stg.staged(log).select(*stg.STAGING_COLUMNS), table, path, "datetime", TIER_AS_OF,
-                    STAGING_BUCKETS)
+    buckets = max(LEAST_BUCKETS, log.count() // ROWS_PER_BUCKET)  # the count comes from the files' footers
+    write_clustered(stg.staged(log).select(*stg.STAGING_COLUMNS), table, path, "datetime", TIER_AS_OF, buckets)
     stored = spark.table(table)
     return stored.groupBy("partition_date").agg(
         F.first("tier").alias("tier"), F.count(F.lit(1)).alias("rows"),
