@@ -23,6 +23,7 @@ JOBS = [
     (reports.top_groups_by_members, reports.TOP_GROUPS_BY_MEMBERS_SQL),
     (reports.outsider_authors, reports.OUTSIDER_AUTHORS_SQL),
     (reports.groups_per_user_distribution, reports.GROUPS_PER_USER_DISTRIBUTION_SQL),
+    (reports.conversion_report_history, reports.CONVERSION_REPORT_HISTORY_SQL),
     (vault.link_incremental_load, vault.LINK_INCREMENTAL_LOAD_SQL),
     (vault.satellite_incremental_load, vault.SATELLITE_INCREMENTAL_LOAD_SQL),
     (vault.link_reload, vault.LINK_RELOAD_SQL),

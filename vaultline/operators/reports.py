@@ -69,7 +69,8 @@ def rounded_percent(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, scaled / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def conversion_table(groups: DataFrame, members: DataFrame, authors: DataFrame, bounded: bool = False) -> DataFrame:
+def conversion_table(groups: DataFrame, members: DataFrame, authors: DataFrame, bounded: bool = False,
+                     key: str | list[str] = "hk_group_id") -> DataFrame:
     """Members and authors per group of ``groups`` (zeros kept) and their conversion.
 
     ``bounded=True`` states that ``groups`` is a small cohort; the per-group
@@ -78,8 +79,8 @@ def conversion_table(groups: DataFrame, members: DataFrame, authors: DataFrame,
     if bounded:
         members, authors = F.broadcast(members), F.broadcast(authors)
     out = (
-        groups.join(members, "hk_group_id", "left")
-        .join(authors, "hk_group_id", "left")
+        groups.join(members, key, "left")
+        .join(authors, key, "left")
         .withColumn("cnt_added_users", F.coalesce("cnt_added_users", F.lit(0)).cast("long"))
         .withColumn(
             "cnt_users_in_group_with_messages",

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import reports as rep
+from vaultline.operators.report_history import conversion_history
 from vaultline.operators.staging import staged
 from vaultline.plans.common import link_of, satellite_of, tables
 from vaultline.plans.sql import AUTHORS, COHORT, HUBS, LINK, SATELLITE, STAGING, percent_sql
+from vaultline.session import ensure_checkpoint_dir
 
 
 def _cohort_scope(spark, tables_dir, k: int = 10):
@@ -222,3 +224,26 @@ def groups_per_user_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 GROUPS_PER_USER_DISTRIBUTION_SQL = f"""WITH {STAGING}, {HUBS}, {LINK},
 pu AS (SELECT hk_user_id, count(DISTINCT hk_group_id) AS groups FROM link GROUP BY 1)
 SELECT groups, count(*) AS users FROM pu GROUP BY groups"""
+
+
+def conversion_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report as it would have read at the end of each month, from what had been loaded by then."""
+    ensure_checkpoint_dir(spark)
+    t = tables(spark, tables_dir)
+    return conversion_history(t.group_log, t.h_users, t.h_groups, t.l_groups_dialogs, t.l_user_message)
+
+
+CONVERSION_REPORT_HISTORY_SQL = f"""WITH {STAGING},
+dates AS (SELECT DISTINCT CAST(date_trunc('month', load_dt) + INTERVAL 1 MONTH AS DATE) AS report_date FROM group_log),
+known AS (SELECT DISTINCT report_date, hk_group_id, group_id, registration_dt FROM dates JOIN h_groups ON load_dt < report_date),
+cohort AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY registration_dt NULLS LAST, hk_group_id) <= 10),
+members AS (SELECT c.report_date, c.hk_group_id, count(DISTINCT u.hk_user_id) AS m
+            FROM cohort c JOIN staging s ON s.group_id = c.group_id AND s.load_dt < c.report_date AND s.event IN ('add', 'create')
+            JOIN h_users u ON u.user_id = s.user_id AND u.load_dt < c.report_date GROUP BY ALL),
+writers AS (SELECT c.report_date, c.hk_group_id, count(DISTINCT a.hk_user_id) AS w
+            FROM cohort c JOIN l_groups_dialogs d ON d.hk_group_id = c.hk_group_id AND d.load_dt < c.report_date
+            JOIN l_user_message a ON a.hk_message_id = d.hk_message_id AND a.load_dt < c.report_date GROUP BY ALL),
+counts AS (SELECT report_date, hk_group_id, coalesce(m, 0) AS m, coalesce(w, 0) AS w
+           FROM cohort LEFT JOIN members USING (report_date, hk_group_id) LEFT JOIN writers USING (report_date, hk_group_id))
+SELECT report_date, hk_group_id, m AS cnt_added_users, w AS cnt_users_in_group_with_messages, {percent_sql('w', 'm')} AS group_conversion
+FROM counts"""
