@@ -118,7 +118,7 @@ def test_packing(spark, odd, empty):
     assert packing.pack_by_length(empty, F.length("text")).count() == 0
 
 
-def test_near_copies(spark):
+def test_near_copies(spark, monkeypatch):
     draw, texts = random.Random(6), []
     for _ in range(12):
         base = [f"x{draw.randrange(5000)}" for _ in range(draw.choice([3, 60, 200]))]
@@ -135,12 +135,11 @@ def test_near_copies(spark):
         for i, j in links:
             group[i] = group[j] = min(group[i], group[j])
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    for shingles in (near_copies.BLOCK_SHINGLES, 150):  # small blocks: groups are compared block by block
-        near_copies.BLOCK_SHINGLES, usual = shingles, near_copies.BLOCK_SHINGLES
-        try:
+    for sizes in ({}, {"BLOCK_SHINGLES": 150, "FEW": 2}, {"BLOCK_TEXTS": 2}):  # small blocks: groups are compared block by block
+        with monkeypatch.context() as small:
+            for name, value in sizes.items():
+                small.setattr(near_copies, name, value)
             got = {r.doc_id: r for r in near_copies.near_copies(rows).collect()}
-        finally:
-            near_copies.BLOCK_SHINGLES = usual
         assert [got[i].class_id for i in range(len(texts))] == group
         assert [got[i].n_links for i in range(len(texts))] == [sum(a == i for a, _ in links) for i in range(len(texts))]
         assert {i for i, r in got.items() if r.keep} == set(group)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from vaultline.session import ensure_checkpoint_dir
 
 BLOCK_LINES = 300
+READ_BYTES = 16_000_000  # payloads that a reading task holds before it hands them on
 DIRECTORY_TYPE = "file string, first_key string, last_key string, offset long, length long"
 CAPTURE_TYPE = "url_key string, url string, page_id {}, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to {}"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -164,15 +165,14 @@ class CaptureArchive:
 
         folder = self.folder
 
-        def read(wanted: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        def search(wanted: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
             found = []
             if len(wanted) and len(blocks):
                 store, path = fs.FileSystem.from_uri(folder)
                 blocks = blocks.sort_values("offset")
-                first, last = blocks["first_key"].tolist(), blocks["last_key"].tolist()
-                name = f"{path}/{blocks['file'].iloc[0]}"
+                first, last, file = blocks["first_key"].tolist(), blocks["last_key"].tolist(), blocks["file"].iloc[0]
                 loaded: tuple[int, list] = (-1, [])
-                with store.open_input_file(name + ".idx") as index, store.open_input_file(name + ".warc.gz") as records:
+                with store.open_input_file(f"{path}/{file}.idx") as index:
                     for k in sorted(wanted["url_key"]):
                         for b in range(bisect.bisect_left(last, k), bisect.bisect_right(first, k)):
                             if loaded[0] != b:
@@ -182,10 +182,29 @@ class CaptureArchive:
                             for at in range(bisect.bisect_left(lines, [k]), len(lines)):
                                 if lines[at][0] != k:
                                     break
-                                found.append({"url_key": k} | read_record(records.read_at(lines[at][2], lines[at][1])))
-            return pd.DataFrame(found, columns=[c.split()[0] for c in CAPTURE_TYPE.split(", ")])
-
+                                found.append((k, file, lines[at][1], lines[at][2]))
+            return pd.DataFrame(found, columns=["url_key", "file", "offset", "length"])
+
+        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            store, path = fs.FileSystem.from_uri(folder)
+            columns = [c.split()[0] for c in CAPTURE_TYPE.split(", ")]
+            for batch in batches:
+                for file, lines in batch.groupby("file"):
+                    with store.open_input_file(f"{path}/{file}.warc.gz") as records:
+                        found, held = [], 0
+                        for r in lines.itertuples():
+                            found.append({"url_key": r.url_key} | read_record(records.read_at(r.length, r.offset)))
+                            held += found[-1]["payload_bytes"]
+                            if held > READ_BYTES:
+                                yield pd.DataFrame(found, columns=columns)
+                                found, held = [], 0
+                        yield pd.DataFrame(found, columns=columns)
+
+        # As many tasks as archive files: the keys alone are so small that they would be merged into one.
+        tasks = max(len(spans), 1)
         keys = urls.select(url_key(F.col(url)).alias("url_key")).distinct()
-        located = keys.select("url_key", F.explode(files_of("url_key")).alias("file"))
-        captures = located.groupBy("file").cogroup(self.directory.groupBy("file")).applyInPandas(read, CAPTURE_TYPE.format("string", "string"))
+        located = keys.select("url_key", F.explode(files_of("url_key")).alias("file")).repartition(tasks, "file")
+        lines = located.groupBy("file").cogroup(self.directory.repartition(tasks, "file").groupBy("file")).applyInPandas(
+            search, "url_key string, file string, offset long, length long")
+        captures = lines.mapInPandas(read, CAPTURE_TYPE.format("string", "string"))
         return captures.withColumns({c: F.col(c).cast(self.id_type) for c in ("page_id", "refers_to")})

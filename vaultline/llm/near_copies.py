@@ -1,13 +1,16 @@
-"""Similarity join on word shingles: banded MinHash, then exact verification.
-
-Each distinct text has one hash per band, made of its least shingle hashes under
-several orders; texts with a band's hash in common are candidates.  All bands use
-the same number of orders: the largest with which a pair at the threshold is
-expected to share a band with the target recall.  Candidates are then compared by
-their full shingle sets.
-
-Copies of one text are compared once.  Verification works on blocks of texts and
-returns counts and spanning edges, never the pairs themselves.
+"""Similarity join on word shingles: a forest of MinHash tries, then exact verification.
+
+Each distinct text has one label per tree: its least shingle hashes under several
+orders, one after another, so that sorted labels form a trie and similar texts
+share long prefixes.  Texts that share a prefix are candidates.  Its length adapts
+to the trie: the longest prefix is the longest with which a pair at the threshold
+is expected to meet in some tree with the target recall, and it is shortened
+further where few texts share it.  Candidates are then compared by their full
+shingle sets.
+
+Copies of one text are compared once.  Crowded groups are cut into blocks of
+bounded size along the sorted labels, and only blocks that share a prefix are compared.
+Verification returns counts and spanning edges, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -19,12 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.numbering import number_within
 from vaultline.llm.text import hash_words, mix, pieces
 from vaultline.operators.graphs import connected_components
 from vaultline.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 BLOCK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 1_000
+FEW = 8  # a prefix shared by this many texts at most need not be at its longest
 
 
 def prefix_depth(trees: int, threshold: float, recall: float, longest: int = 8) -> int:
@@ -50,6 +56,7 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(trees: int, depth: int, seed: int):
+    bits = np.uint64(64 // depth)  # of each hash in a label
     draw = np.random.default_rng(seed)
     masks = draw.integers(0, 2**63, trees * depth, dtype=np.uint64)
     odds = draw.integers(0, 2**63, trees * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,13 +68,13 @@ def _sign(trees: int, depth: int, seed: int):
                 hashes, counts = shingles(part["text"].tolist())
                 full = counts > 0
                 starts = (np.cumsum(counts) - counts)[full]
-                prefix = np.zeros((full.sum(), trees), np.uint64)
+                labels = np.zeros((full.sum(), trees), np.uint64)
                 for i in range(trees * depth if len(starts) else 0):
                     least = np.minimum.reduceat((hashes ^ masks[i]) * odds[i], starts)
-                    prefix[:, i // depth] = mix(prefix[:, i // depth] + least)
-                signed = iter(prefix.view(np.int64))
-                nodes = [next(signed) if has else None for has in full]
-                yield pd.DataFrame({"row": part["row"], "key": part["key"], "digest": part["digest"], "size": counts, "nodes": nodes})
+                    labels[:, i // depth] |= mix(least) >> (np.uint64(64) - bits) << bits * np.uint64(depth - 1 - i % depth)
+                signed = iter(labels.view(np.int64))
+                labels = [next(signed) if has else None for has in full]
+                yield pd.DataFrame({"row": part["row"], "key": part["key"], "digest": part["digest"], "size": counts, "labels": labels})
 
     return sign
 
@@ -76,7 +83,7 @@ def _link(threshold: float):
     """Compare the texts of one block, or of two blocks with each other."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("class")
+        group = group.drop_duplicates("class").sort_values("class")
         hashes, counts = shingles(group["text"].tolist())
         owner = np.repeat(np.arange(len(group)), counts)
         kinds, index = np.unique(hashes, return_inverse=True)
@@ -98,18 +105,62 @@ def _link(threshold: float):
         block = group["block"].to_numpy()
         if group["left"].iloc[0] != group["right"].iloc[0]:
             near &= block[:, None] != block[None, :]
-        names = group["class"].to_numpy()
-        root = names.copy()
+        root = np.arange(len(group), dtype=np.int32)
         while True:  # the smallest class that each text is connected to
-            least = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+            least = np.minimum(root, np.where(near, root[None, :], np.int32(len(group))).min(axis=1))
             if (least == root).all():
                 break
             root = least
-        return pd.DataFrame({"class": names, "root": root, "links": near @ group["copies"].to_numpy(np.int64)})
+        names = group["class"].to_numpy()
+        return pd.DataFrame({"class": names, "root": names[root], "links": near @ group["copies"].to_numpy(np.int64)})
 
     return link
 
 
+def _shared_prefixes(classes: DataFrame, depth: int) -> DataFrame:
+    """``class, node, least``: the trie nodes in which a text meets others, and the smallest class there."""
+    labels = classes.select("class", F.posexplode("labels").alias("tree", "label"))
+
+    def meet(rows: DataFrame, length: int) -> DataFrame:
+        node = F.xxhash64("tree", F.lit(length), F.shiftright("label", 64 // depth * (depth - length)))
+        rows = rows.select("class", "tree", "label", node.alias("node"))
+        return rows.join(rows.groupBy("node").agg(F.min("class").alias("least"), F.count("*").alias("n")).where("n > 1"), "node")
+
+    if depth == 1:
+        return meet(labels, 1).select("class", "node", "least").checkpoint()
+    short = meet(labels, depth - 1).checkpoint()
+    crowded = meet(short.where(F.col("n") > FEW), depth)
+    return short.where(F.col("n") <= FEW).unionByName(crowded).select("class", "node", "least").checkpoint()
+
+
+def _blocks(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``block`` and ``pairs``, the pairs of blocks in which a text is compared, to the members of tries.
+
+    A trie of bounded size is one block.  Others are cut along their sorted labels, texts of
+    similar length together, so that no block has more than ``BLOCK_TEXTS`` texts or,
+    unless it is a single text, ``BLOCK_SHINGLES`` shingles.
+    """
+    sizes = members.groupBy("trie").agg(((F.count("*") > BLOCK_TEXTS) | (F.sum("size") > BLOCK_SHINGLES)).alias("large"))
+    members = members.join(sizes, "trie").checkpoint()
+    whole = members.where("not large").withColumns({
+        "block": F.lit(0).cast("long"), "pairs": F.array(F.struct(F.lit(0).cast("long").alias("left"), F.lit(0).cast("long").alias("right")))})
+
+    doubling = F.floor(F.log2("size")).cast("int")
+    ordered = members.where("large").select("trie", "class", doubling.alias("doubling"), "label").repartitionByRange(
+        "trie", "doubling", "label", "class")
+    numbered = number_within(ordered, F.struct("trie", "doubling"), F.struct("label", "class"))
+    fit = F.greatest(F.lit(1), F.least(F.lit(BLOCK_TEXTS), F.floor(BLOCK_SHINGLES / F.pow(F.lit(2.0), F.col("doubling") + 1))))
+    block = F.shiftleft(F.col("doubling").cast("long"), 48) + F.floor(F.col("slot") / fit)
+    placed = numbered.select("trie", "class", block.cast("long").alias("block")).checkpoint()
+    held = shared.join(placed, "class").select("trie", "node", "block").distinct()
+    met = held.withColumnRenamed("block", "left").join(held.withColumnRenamed("block", "right"), ["trie", "node"])
+    met = met.where(F.col("left") <= F.col("right")).select("trie", "left", "right").distinct()
+    pairs = met.select("trie", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"), F.struct("left", "right").alias("pair"))
+    pairs = pairs.groupBy("trie", "block").agg(F.collect_list("pair").alias("pairs"))
+    cut = members.where("large").join(placed.drop("trie"), "class").join(pairs, ["trie", "block"])
+    return whole.unionByName(cut).drop("large", "label")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, trees: int = 16,
                 recall: float = 0.999, seed: int = 9) -> DataFrame:
     """One row per document: key, ``class_id``, ``n_links``, ``keep`` and ``digest`` (of its text).
@@ -127,26 +178,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                          F.md5(F.col(text).cast("binary")).alias("digest"), F.col(text).alias("text"))
     signed = source.mapInPandas(
-        _sign(trees, depth, seed), f"row long, key {kind}, digest string, size long, nodes array<long>").checkpoint()
+        _sign(trees, depth, seed), f"row long, key {kind}, digest string, size long, labels array<long>").checkpoint()
     # Texts without words are classes of their own.
     own = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.col("row").cast("string")).alias("own")
     first = F.min(F.struct(F.col("key").isNull().alias("n"), "key", "row"))  # a NULL key only where there is no other
     classes = signed.groupBy(own).agg(
-        first.alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"), F.first("nodes").alias("nodes"),
-    ).select("own", F.col("first.row").alias("class"), F.col("first.key").alias("key"), "copies", "size", "nodes").checkpoint()
+        first.alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"), F.first("labels").alias("labels"),
+    ).select("own", F.col("first.row").alias("class"), F.col("first.key").alias("key"), "copies", "size", "labels").checkpoint()
 
-    nodes = classes.select("class", F.posexplode("nodes").alias("tree", "node"))
-    shared = nodes.groupBy("tree", "node").agg(F.min("class").alias("least"), F.count("*").alias("n")).where("n > 1")
-    edges = nodes.join(shared, ["tree", "node"]).where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
+    shared = _shared_prefixes(classes, depth)
+    edges = shared.where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
     candidates = connected_components(edges.distinct()).select(F.col("node").alias("class"), F.col("component_id").alias("trie"))
-
-    members = candidates.join(classes.drop("nodes"), "class")
-    sizes = members.groupBy("trie").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(sizes, "trie").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    members = candidates.join(classes.withColumn("label", F.get("labels", F.lit(0))).drop("labels"), "class")
     bodies = source.select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "text")
-    texts = members.join(bodies, (F.col("own") == F.col("_digest")) & F.col("key").eqNullSafe(F.col("_key")))
-    compared = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "trie", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "block", "class", "copies", "text")
+    texts = _blocks(members, shared).join(bodies, (F.col("own") == F.col("_digest")) & F.col("key").eqNullSafe(F.col("_key")))
+    compared = texts.withColumn("pair", F.explode("pairs")).select("trie", "pair.left", "pair.right", "block", "class", "copies", "text")
     links = compared.groupBy("trie", "left", "right").applyInPandas(_link(threshold), "class long, root long, links long").checkpoint()
     groups = connected_components(links.select(F.col("class").alias("a"), F.col("root").alias("b")).where("a <> b"))
 
