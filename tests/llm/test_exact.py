@@ -48,6 +48,15 @@ def test_bad_host_drops_its_good_documents(spark):
     assert got[0] and got[201] and not got[200] and not got[100]
 
 
+def test_host_verdict_at_realistic_rates(spark):
+    good, bad = " ".join(f"w{i}" for i in range(60)), "too short"
+    hosts = {f"h{i}": 10 + i for i in range(10)} | {"worse": 45}  # failures among 100 documents each
+    rows = [(good if i >= n else bad, host) for host, n in hosts.items() for i in range(100)] + [(bad, "small"), (good, "small")]
+    got = quality.quality_verdicts(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, source string")).collect()
+    assert {rows[r.doc_id][1] for r in got if not r.kept and not r.base_failed} == {"worse"}
+    assert all(r.base_failed for r in got if not r.kept and rows[r.doc_id][1] != "worse")
+
+
 def plain_contamination(text, items):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -100,11 +109,11 @@ def test_shards(spark, odd, empty):
 
 def test_bucket_widths_are_optimal():
     draw = random.Random(5)
-    for _ in range(30):
-        lengths = sorted(draw.sample(range(1, 60), draw.randrange(1, 9)))
-        histogram = [(n, n, draw.randrange(1, 20)) for n in lengths]
+    for turn in range(60):
+        lengths = sorted(draw.sample(range(1, 60 if turn % 2 else 5_000), draw.randrange(1, 9)))
+        histogram = [(n, draw.randrange(1, 20)) for n in lengths]
         k = draw.randrange(1, 5)
-        padded = lambda widths: sum(c * min(w for w in widths if w >= n) for n, _, c in histogram)
+        padded = lambda widths: sum(c * min(w for w in widths if w >= n) for n, c in histogram)
         every = [(*c, lengths[-1]) for size in range(min(k, len(lengths))) for c in itertools.combinations(lengths[:-1], size)]
         widths = packing.bucket_widths(histogram, k)
         assert len(widths) <= k and padded(widths) == min(map(padded, every))

@@ -149,3 +149,21 @@ def test_names_phones_and_secrets_of_ordinary_text():
         assert n == 1 and phone not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {phone} now")
     new, n = s.rewrite('{"password": "abc123def456", "on": "05/12/2023 14:30", "or": "2024-01-15"}')
     assert n == 1 and new.startswith('{"password": "') and "abc123def456" not in new and new.endswith('", "on": "05/12/2023 14:30", "or": "2024-01-15"}')
+
+
+def test_surrogates_leave_ordinary_text_alone():
+    s = Surrogates("k")
+    for text in ("San Jose California is large", "the Max Planck Institute", "The Victoria Line is late", "order 4661596371091201 came",
+                 "at 12:30:45 and std::vector", "DE12 3456 7890 1234 5678 90 is no account"):  # the last has wrong check digits
+        assert s.rewrite(text) == (text, 0)
+
+
+def test_surrogates_of_accounts_addresses_and_tokens():
+    s = Surrogates("k")
+    # Made-up or published example values.
+    for value in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "2001:db8:85a3::8a2e:370:7334", "fe80::1", "sk-abcd1234efgh5678ijkl", "4111 1111 1111 1111"):
+        new, n = s.rewrite(f"see {value}, please")
+        changed = new.removeprefix("see ").removesuffix(", please")
+        assert n == 1 and changed != value and s.rewrite(f"see {changed}, please")[1] == 1 and len(changed) == len(value)
+    plain = lambda text: "".join(c for c in s.rewrite(text)[0] if c.isdigit())
+    assert plain("+49 30 1234567") == plain("+49301234567") and plain("+49301234567").startswith("49")

@@ -12,39 +12,36 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.numbering import number_within
 
-STEPS = 256  # lengths are counted exactly up to this, then in this many steps per doubling
 
-
-def length_step(length: Column) -> Column:
-    """The length rounded up so that each doubling has at most ``STEPS`` values.
-
-    It bounds the histogram at a few thousand entries for texts of any length.
-    """
-    doublings = F.greatest(F.ceil(F.log2(F.greatest(length, F.lit(1)).cast("double") / STEPS)), F.lit(0))
-    step = F.pow(F.lit(2.0), doublings - 1)
-    return F.when(length <= STEPS, length).otherwise(F.ceil(length / step) * step).cast("long")
-
-
-def bucket_widths(histogram: list[tuple[int, int, int]], buckets: int) -> list[int]:
+def bucket_widths(histogram: list[tuple[int, int]], buckets: int) -> list[int]:
     """Widths of at most ``buckets`` buckets with the least padding.
 
-    ``histogram`` has (step, longest length within the step, texts).  A bucket is as wide as its longest text.
+    ``histogram`` has (length, texts) for every length that occurs.  A bucket is as wide as its longest text.
+    The longer the last text of a bucket, the later the best start of the bucket, so each
+    length's best start is searched only between those of its neighbours: ``n log n`` steps a bucket.
     """
     rows = sorted(histogram)
     if not rows:
         return []
-    longest = np.array([r[1] for r in rows], np.float64)
-    texts = np.concatenate(([0.0], np.cumsum([r[2] for r in rows], dtype=np.float64)))
-    # Tokens after padding when steps i..j share a bucket: texts in them times the longest of j.
+    longest = np.array([r[0] for r in rows], np.float64)
+    texts = np.concatenate(([0.0], np.cumsum([r[1] for r in rows], dtype=np.float64)))
+    # Tokens after padding when lengths i..j share a bucket: texts in them times the longest of j.
     best = longest * texts[1:]
     cuts = []
     for _ in range(min(buckets, len(rows)) - 1):
         before = np.concatenate(([0.0], best[:-1]))
         cost, cut = np.empty(len(rows)), np.empty(len(rows), np.int64)
-        for j in range(len(rows)):
-            total = before[:j + 1] + longest[j] * (texts[j + 1] - texts[:j + 1])
-            cut[j] = total.argmin()
-            cost[j] = total[cut[j]]
+        open_ranges = [(0, len(rows), 0, len(rows))]
+        while open_ranges:
+            low, high, first, last = open_ranges.pop()
+            if low == high:
+                continue
+            j = (low + high) // 2
+            starts = slice(first, min(j, last) + 1)
+            total = before[starts] + longest[j] * (texts[j + 1] - texts[starts])
+            cut[j] = first + total.argmin()
+            cost[j] = total[cut[j] - first]
+            open_ranges += [(low, j, first, cut[j]), (j + 1, high, cut[j], last)]
         best = cost
         cuts.append(cut)
     ends, at = [len(rows) - 1], len(rows) - 1
@@ -66,7 +63,7 @@ def pack_by_length(docs: DataFrame, length: Column, key: str = "doc_id", buckets
     """
     rows = docs.select(F.col(key), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
     fixed = rows.checkpoint()
-    histogram = fixed.groupBy(length_step(F.col("n_tokens")).alias("step")).agg(F.max("n_tokens").alias("top"), F.count("*").alias("n"))
+    histogram = fixed.groupBy("n_tokens").count()  # one entry per length: few even for a very large corpus
     widths = bucket_widths([tuple(r) for r in histogram.collect()], buckets)
     width = F.array_min(F.filter(F.lit(widths or [0]).cast("array<bigint>"), lambda w: w >= F.col("n_tokens")))
     numbered = number_within(fixed.withColumn("bucket_width", width), F.col("bucket_width"), F.col(key))

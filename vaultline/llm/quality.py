@@ -2,7 +2,8 @@
 
 Each document is held against its own rules first.  The share of failing
 documents is then summed per host and shrunk towards the corpus by a beta prior
-fitted to all hosts, so a host with two documents is not condemned by one.
+fitted to all hosts, so a host with two documents is not condemned by one.  A host is condemned if its
+rate is far above the corpus rate and chance does not explain it.
 The host's verdict is joined back to its documents.
 """
 
@@ -60,29 +61,34 @@ def rule_features(docs: DataFrame, key: str = "doc_id", text: str = "text", host
 
 
 def judge_hosts(failures: DataFrame) -> DataFrame:
-    """Shrunken failure rate per host from rows ``_host, n, bad``.
+    """``host_failure_rate``, shrunken, and ``host_odds_ratio`` per host from rows ``_host, n, bad``.
 
     The beta prior's mean is the corpus rate; its weight comes from how far the
-    hosts' rates spread beyond what chance alone would give.
+    hosts' rates spread beyond what chance alone would give.  The odds ratio compares
+    the lowest rate that the host may well have (two standard deviations below its
+    shrunken rate) with the corpus rate.
     """
-    total = failures.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("hosts")).first()
+    total = failures.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("hosts"), F.sum(F.pow("n", F.lit(2))).alias("squares")).first()
     n, hosts = total["n"] or 1, total["hosts"] or 1
     mean = min(max((total["bad"] or 0) / n, 1e-6), 1 - 1e-6)
     spread = failures.agg(F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, 2)).alias("s")).first()["s"] or 0.0
-    between = (spread - (hosts - 1) * mean * (1 - mean)) / n
+    between = (spread - (hosts - 1) * mean * (1 - mean)) / max(n - (total["squares"] or 0) / n, 1e-9) if hosts > 1 else 0.0
     weight = min(max(mean * (1 - mean) / between - 1, 1.0), 1e4) if between > 0 else 1e4
-    return failures.select("_host", ((F.col("bad") + weight * mean) / (F.col("n") + weight)).alias("host_failure_rate"))
+    rate = (F.col("bad") + weight * mean) / (F.col("n") + weight)
+    low = F.greatest(rate - 2 * F.sqrt(rate * (1 - rate) / (F.col("n") + weight + 1)), F.lit(0.0))
+    return failures.select("_host", rate.alias("host_failure_rate"), (low / (1 - low) / (mean / (1 - mean))).alias("host_odds_ratio"))
 
 
 def quality_verdicts(
     docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-    min_words: int = 50, max_repeat_percent: int = 50, max_symbols_per_word: float = 0.1, max_host_rate: float = 0.5,
+    min_words: int = 50, max_repeat_percent: int = 50, max_symbols_per_word: float = 0.1, max_host_odds: float = 2.0,
 ) -> DataFrame:
-    """One row per document with its counts, ``base_failed``, ``host_failure_rate`` and ``kept``.
+    """One row per document with its counts, ``base_failed``, ``kept``, ``host_failure_rate`` and ``host_odds_ratio``.
 
     A document is kept if it breaks no rule of its own (too few words, too many
-    repeated words, too many symbols) and its host's shrunken failure rate is at
-    most ``max_host_rate``.  NULL and empty texts have no words and fail.
+    repeated words, too many symbols) and its host is not condemned: the odds that
+    one of the host's documents fails are, beyond chance, at most ``max_host_odds`` times
+    those of the whole corpus.  NULL and empty texts have no words and fail.
     Documents without a host are judged as one host.  Repeated rows each get a
     row; other columns are not read.
     """
@@ -98,5 +104,5 @@ def quality_verdicts(
     hosts = judge_hosts(judged.groupBy("_host").agg(F.count("*").alias("n"), F.sum(F.col("_bad").cast("long")).alias("bad")))
     return judged.join(hosts, "_host").select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("_bad") & (F.col("host_failure_rate") <= max_host_rate)).alias("kept"), "host_failure_rate",
+        (~F.col("_bad") & (F.col("host_odds_ratio") <= max_host_odds)).alias("kept"), "host_failure_rate", "host_odds_ratio",
     )

@@ -10,6 +10,7 @@ skipped by walking on along the permutation, which keeps it one-to-one.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable
 from functools import lru_cache
@@ -25,6 +26,8 @@ LETTER_SETS = [
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
 ]
 HEX = "0123456789abcdef"
+# Country calling codes of one and two digits; all others have three.
+CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 # First names by script and gender.
 FIRST_NAMES = {kind: names.split() for kind, names in {
@@ -58,12 +61,19 @@ _NAME_LIST = {name: names for names in FIRST_NAMES.values() for name in names}
 _BY_LETTER = {name[0]: [n for n in sorted(_NAME_LIST, key=len, reverse=True) if n[0] == name[0]] for name in _NAME_LIST}
 _LISTED = "(?:" + "|".join(f"{letter}(?:{'|'.join(n[1:] for n in names)})" for letter, names in _BY_LETTER.items()) + ")"
 _CAPITALISED = r"[A-ZА-ЯЁÀ-Ý](?:\w|['’-](?=\w\w))*[a-zа-яёß-ÿ](?!\w)"
+# Places and institutions are often named after people: "San Jose", "the Victoria Line".
+_NO_PERSON_BEFORE = "".join(rf"(?<!\b{word} )" for word in "San Santa Saint St. The the Lake Mount Port Fort Cape".split())
+_NO_PERSON_AFTER = (r"(?:Line|Institute|Institut|University|College|School|Hospital|Foundation|Museum|Library|Prize|Award|Street|Road|Avenue|Square|Station"
+                    r"|Airport|Bridge|Park|Island|Falls|County|City|Stadium|Theatre|Cathedral|Church)(?!\w)")
 _TITLE = (r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Sir|Herrn?|Frau|Monsieur|Madame|Señora?|Doña|[Гг]осподин|[Гг]оспожа) (?:(?:Dr|Prof)\. )*")
 _INTRODUCTION = (r"(?:[Mm]y name is|[Ii]ch hei(?:ß|ss)e|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут) ")
 
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key))[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9_/+-]{8,}",
+    "token": r"(?<![\w-])(?:(?:sk|pk|rk)[-_]|gh[pousr]_|github_pat_|xox[abprs]-|AKIA)(?=[\w-]*\d)[A-Za-z0-9_-]{16,}",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{1,4}(?::{1,2}[0-9A-Fa-f]{1,4}){2,7}(?![\w:])|(?<![\w:.])[0-9A-Fa-f]{3}[0-9A-Fa-f]::[0-9A-Fa-f]{1,4}(?![\w:])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
              # National forms: ten digits in groups, or a leading 0 and 8 to 11 more digits that are no date.
@@ -71,7 +81,7 @@ PATTERNS = {
              r"|(?<![\w.+-])(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ .-]?\d|\w))"
              r"(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,4})*(?![ .-]?\d|\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "name": rf"(?<!\w){_LISTED} {_CAPITALISED}",
+    "name": rf"(?<!\w){_NO_PERSON_BEFORE}{_LISTED} (?!{_NO_PERSON_AFTER}){_CAPITALISED}(?! {_NO_PERSON_AFTER})",
     "titled": rf"(?<!\w){_TITLE}{_CAPITALISED}(?: {_CAPITALISED})?",
     "introduced": rf"(?<!\w){_INTRODUCTION}{_CAPITALISED}(?: {_CAPITALISED})?",
 }
@@ -87,6 +97,26 @@ def luhn(digits: str) -> int:
     return (sum(int(d) for d in digits[-1::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10
 
 
+def iban_rest(number: str) -> int:
+    """The remainder by which an IBAN is checked; 1 for a valid one."""
+    plain = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def is_entity(kind: str, value: str) -> bool:
+    """Whether a match also has the right check digits or structure; order numbers, for one, are no cards."""
+    if kind == "card":
+        return luhn(re.sub(r"\D", "", value)) == 0
+    if kind == "iban":
+        return iban_rest(value) == 1
+    if kind == "ipv6":
+        try:
+            return bool(ipaddress.IPv6Address(value))
+        except ValueError:
+            return False
+    return True
+
+
 class Surrogates:
     """Keyed, type-consistent replacements; the same key always gives the same ones."""
 
@@ -140,12 +170,20 @@ class Surrogates:
             head = re.match(r"(?s).*?[=:]\s*[\"']?", value)[0]
             body = value[len(head):]
             return head + self.permute(body, kind, [HEX] if set(body) <= set(HEX) else LETTER_SETS)
+        if kind == "token":
+            head = re.match(r"github_pat_|AKIA|[a-z]+[-_]", value)[0]
+            return head + self.permute(value[len(head):], kind + head, LETTER_SETS)
+        if kind == "iban":  # the country stays, the check digits follow from the new account
+            account = self.permute(value[4:], kind + value[:2], LETTER_SETS)
+            return f"{value[:2]}{98 - iban_rest(value[:2] + '00' + account):02}{account}"
+        if kind == "ipv6":
+            return self.permute(value, kind, [HEX if value == value.lower() else HEX.upper()] if value in (value.lower(), value.upper()) else LETTER_SETS[4:5])
         if kind == "ip":
             shape = lambda v: [len(p) for p in v.split(".")]
             octets = lambda v: all(int(p) < 256 and str(int(p)) == p for p in v.split(".")) and shape(v) == shape(value)
             return self.permute(value, kind, ["0123456789"], octets if octets(value) else lambda v: True)
         if kind == "phone":
-            head = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|\(?0|", value)[0]  # the country or the leading 0 stays
+            head = re.match(CALLING_CODE + r"|\(?0|", value)[0]  # the country or the leading 0 stays
             return head + self.permute(value[len(head):], kind + head, ["0123456789"])
         if kind == "card":
             rest = luhn(re.sub(r"\D", "", value))
@@ -174,7 +212,7 @@ class Surrogates:
         """
         if not text or not (_HINT.search(text) or _PERSON.search(text)):
             return text, 0  # most texts: no entity can match
-        found, people = list(ENTITY.finditer(text)), {}
+        found, people = [m for m in ENTITY.finditer(text) if is_entity(m.lastgroup, m[0])], {}
         for m in found:
             if m.lastgroup in ("name", "titled", "introduced"):
                 people = dict(self.name_parts(m.lastgroup, m[0])) | people
