@@ -62,3 +62,20 @@ def test_unfinished_months_teach_nothing(spark):
     snaps = spark.createDataFrame(rows, "snap date, spell_end timestamp_ntz")
     got = [(r.snap.month, r.label) for r in risk.labelled(snaps, at(3, 20)).collect()]
     assert sorted(got) == [(1, 0.0), (1, 1.0)]
+
+
+def test_snapshots_stay_one_row_per_spell(spark):
+    # Made-up spells and messages: one member stays, one left after two months, one is in another group too.
+    day = lambda m, d: dt.datetime(2024, m, d)
+    rows = [(1, 7, day(1, 3), None, 0), (1, 8, day(1, 5), day(3, 9), 0), (2, 7, day(3, 2), None, 0)]
+    spells = spark.createDataFrame(
+        rows, "group_id long, user_id long, spell_start timestamp_ntz, spell_end timestamp_ntz, prior_spells int")
+    messages = spark.createDataFrame([(1, 7, day(2, 4)), (1, 7, day(2, 5)), (1, 8, day(2, 6)), (1, 9, day(2, 7))],
+                                     "group_id long, user_id long, message_ts timestamp_ntz")
+    stored = risk.spell_snapshots(risk.member_months(spells, day(3, 20)), risk.message_months(messages))
+    assert stored.count() == 3
+    got = risk.snapshot_features(stored).select(
+        "group_id", "user_id", F.month("snap"), "group_size", "user_groups", "user_msgs", "group_msgs").collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, 7, 2, 2, 1, 0, 0), (1, 7, 3, 2, 1, 2, 4), (1, 7, 4, 1, 2, 0, 0),
+        (1, 8, 2, 2, 1, 0, 0), (1, 8, 3, 2, 1, 1, 4), (2, 7, 4, 1, 2, 0, 0)]

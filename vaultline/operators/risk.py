@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.operators.skew import salted_lookup
@@ -35,15 +35,25 @@ def numbered_spells(spells: DataFrame) -> DataFrame:
 
 
 def member_months(spells: DataFrame, as_of) -> DataFrame:
-    """One row per numbered spell and month start at which the pair was a member (up to ``as_of``)."""
+    """Numbered spells with ``snaps``: the month starts at which the pair was a member (up to ``as_of``).
+
+    A spell still open also gets the month after ``as_of``, at which its member is
+    scored.  Spells without any month are left out.
+    """
     end = F.coalesce(F.col("spell_end"), ts_literal(as_of))
     first = F.add_months(F.trunc("spell_start", "month"), 1)
-    months = F.when(first <= F.to_date(end), F.sequence(first, F.to_date(end), F.expr("INTERVAL 1 MONTH"))).otherwise(
-        F.array().cast("array<date>"))
-    return (
-        spells.select("group_id", "user_id", "spell_start", "spell_end", "prior_spells", F.explode(months).alias("snap"))
-        .where(F.col("snap").cast("timestamp_ntz") < end)
-    )
+    none = F.array().cast("array<date>")
+    months = F.when(first <= F.to_date(end), F.sequence(first, F.to_date(end), F.expr("INTERVAL 1 MONTH"))).otherwise(none)
+    held = F.filter(months, lambda m: m.cast("timestamp_ntz") < end)
+    now = F.when(F.col("spell_end").isNull(), F.array(scoring_month(as_of))).otherwise(none)
+    return spells.select(
+        "group_id", "user_id", "spell_start", "spell_end", "prior_spells", F.concat(held, now).alias("snaps")
+    ).where(F.size("snaps") > 0)
+
+
+def scoring_month(as_of) -> Column:
+    """The month start after the end of the data, at which current members are scored."""
+    return F.add_months(F.trunc(ts_literal(as_of), "month"), 1)
 
 
 def message_months(messages: DataFrame) -> DataFrame:
@@ -53,18 +63,58 @@ def message_months(messages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("user_msgs"))
 
 
-def snapshot_features(snaps: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Features of each snapshot row (pre-aggregated counts joined on equi-keys)."""
-    group_size = snaps.groupBy("group_id", "snap").agg(F.count(F.lit(1)).alias("group_size"))
-    user_groups = snaps.groupBy("user_id", "snap").agg(F.count(F.lit(1)).alias("user_groups"))
+def _by_month(counts: DataFrame, keys: list[str], count: str, name: str) -> DataFrame:
+    """One row per key with its counts as a map from month to count."""
+    entries = F.collect_list(F.struct("snap", F.col(count).cast("int")))
+    return counts.where(F.col("snap").isNotNull()).groupBy(*keys).agg(F.map_from_entries(entries).alias(name))
+
+
+def _spells_by_month(snaps: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per key with the number of its spells in every month, as a map.
+
+    Only the first month of a spell and the month after its last one are
+    summed up, not every month between them.
+    """
+    last = F.element_at("snaps", -1)
+    steps = F.array(F.struct(F.col("snaps")[0].alias("snap"), F.lit(1).alias("d")),
+                    F.struct(F.add_months(last, 1).alias("snap"), F.lit(-1).alias("d")))
+    changes = snaps.select(key, F.inline(steps)).groupBy(key, "snap").agg(F.sum("d").cast("int").alias("d"))
+    per_key = changes.groupBy(key).agg(
+        F.collect_list(F.struct("snap", "d")).alias("_c"),
+        F.sequence(F.min("snap"), F.max("snap"), F.expr("INTERVAL 1 MONTH")).alias("_m"))
+    held = F.transform("_m", lambda m: F.aggregate(
+        "_c", F.lit(0), lambda n, c: n + F.when(c["snap"] <= m, c["d"]).otherwise(0)))
+    return per_key.select(key, F.map_from_arrays("_m", held).alias(name))
+
+
+def spell_snapshots(snaps: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Each spell of ``member_months`` with one array of counts per feature, an entry for every month in ``snaps``.
+
+    Spells are joined as they are, one row each; they become one row per month
+    only in ``snapshot_features``, where nothing is moved any more.
+    """
+    def at_snaps(name: str) -> Column:
+        return F.transform("snaps", lambda m: F.coalesce(F.col(name)[m], F.lit(0)))
+
     group_msgs = msgs.groupBy("group_id", "snap").agg(F.sum("user_msgs").alias("group_msgs"))
-    # Per-group totals are joined with salted lookups: one group may hold a large share of members.
-    f = salted_lookup(snaps, group_size, ["group_id", "snap"], ["user_id"], how="left")
-    f = f.join(user_groups, ["user_id", "snap"], "left").join(msgs, ["group_id", "user_id", "snap"], "left")
-    f = salted_lookup(f, group_msgs, ["group_id", "snap"], ["user_id"], how="left").fillna(0, ["user_msgs", "group_msgs"])
+    groups = _spells_by_month(snaps, "group_id", "group_size").join(
+        _by_month(group_msgs, ["group_id"], "group_msgs", "group_msgs"), "group_id", "left")
+    f = snaps.join(_by_month(msgs, ["group_id", "user_id"], "user_msgs", "user_msgs"), ["group_id", "user_id"], "left")
+    f = f.withColumn("user_msgs", at_snaps("user_msgs")).join(_spells_by_month(snaps, "user_id", "user_groups"), "user_id")
+    # One group may hold a large share of members, so its counts are joined with a salted lookup.
+    f = salted_lookup(f.withColumn("user_groups", at_snaps("user_groups")), groups, ["group_id"], ["user_id"])
+    return f.withColumns({"group_size": at_snaps("group_size"), "group_msgs": at_snaps("group_msgs")})
+
+
+def snapshot_features(spell_rows: DataFrame) -> DataFrame:
+    """One row per spell and month of ``spell_snapshots``, with the features at that month."""
+    counts = ["user_msgs", "user_groups", "group_size", "group_msgs"]
+    months = F.arrays_zip(F.col("snaps").alias("snap"), *counts)
+    f = spell_rows.select("group_id", "user_id", "spell_start", "spell_end", "prior_spells", F.inline(months))
     tenure = F.datediff(F.col("snap"), F.to_date("spell_start"))
     return f.withColumns({
         "tenure_days": tenure,
+        **{c: F.col(c).cast("long") for c in counts},
         "log_tenure": F.log1p(tenure.cast("double")),
         "prior_spells": F.col("prior_spells").cast("double"),
         "log_group_size": F.log1p(F.col("group_size").cast("double")),

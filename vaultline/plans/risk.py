@@ -30,13 +30,13 @@ def risk_inputs(spark: SparkSession, tables_dir: str):
     # One value: the newest event time, the "now" of the data.
     as_of = t.group_log.agg(F.max("datetime")).first()[0]
     snaps = risk.member_months(spells, as_of)
-    msgs = risk.message_months(member_messages(t))
+    stored = work_dir(spark, "leave_risk_model") + "/snapshots"
+    # Training reads its rows several times; stored, the joins behind them run once.
+    risk.spell_snapshots(snaps, risk.message_months(member_messages(t))).write.parquet(stored)
+    rows = risk.snapshot_features(spark.read.parquet(stored))
     # Current members are scored at the month boundary after the end of the data, like the snapshots.
-    next_month = F.add_months(F.trunc(F.lit(as_of.date()), "month"), 1)
-    current = spells.where(F.col("spell_end").isNull()).select(
-        "group_id", "user_id", "spell_start", "spell_end", "prior_spells", next_month.alias("snap"))
-    feats = risk.snapshot_features(snaps, msgs)
-    now_feats = risk.snapshot_features(current, msgs)
+    now = F.col("snap") == risk.scoring_month(as_of)
+    feats, now_feats = rows.where(~now), rows.where(now)
     return feats, now_feats, as_of
 
 
