@@ -13,6 +13,7 @@ from tests.conftest import bag
 from tests.test_upkeep import Stopped, stop_at
 from vaultline.operators import publication, refresh, reports
 from vaultline.operators.staging import RejectLimitExceeded
+from vaultline.streaming.file_ingest import ingest_stream
 
 # Made-up deliveries: the second has only refused lines, the third is empty, the fourth never landed.
 HEAD = "group_id,user_id,user_id_from,event,datetime\n"
@@ -49,6 +50,13 @@ def test_publication_goes_on_where_it_stopped(spark, landed, monkeypatch):
     assert publication.publish_deliveries(store, deliveries, root).count() == 5
 
 
+def test_stream_takes_small_files_in_one_batch(spark, landed):
+    work = tempfile.mkdtemp(prefix="ingest-")
+    rows = ingest_stream(spark, landed[1], work)
+    assert sorted({r.file_key for r in rows.collect()}) == ["a.csv", "e.csv"] and rows.count() == 6
+    assert [x for x in os.listdir(f"{work}/staging") if x.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_refresh_restates_touched_groups(spark, landed, monkeypatch):
     manifest, root = landed
     hub = lambda name: spark.createDataFrame([(i, 10 * i) for i in range(1, 5)], f"{name}_id long, hk_{name}_id long")
