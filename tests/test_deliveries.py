@@ -50,6 +50,16 @@ def test_publication_goes_on_where_it_stopped(spark, landed, monkeypatch):
     assert publication.publish_deliveries(store, deliveries, root).count() == 5
 
 
+def test_waiting_deliveries_are_parsed_together(spark, landed, monkeypatch):
+    deliveries, root = landed
+    scans = []
+    real = publication.land.number_lines
+    monkeypatch.setattr(publication.land, "number_lines", lambda *args: scans.append(1) or real(*args))
+    store = publication.publication_store(spark, tempfile.mkdtemp(prefix="published-"))
+    assert publication.publish_deliveries(store, deliveries, root).count() == 5
+    assert len(scans) == 1 and [len(r.tables) for r in store.recorded()] == [3, 3, 1, 3, 1]
+
+
 def test_stream_takes_small_files_in_one_batch(spark, landed):
     work = tempfile.mkdtemp(prefix="ingest-")
     rows = ingest_stream(spark, landed[1], work)
