@@ -62,16 +62,40 @@ def contacts(log: DataFrame) -> DataFrame:
     return pairs.select("user_id", "user_id_from").distinct().select(F.inline(ways)).distinct()
 
 
-def suggest_groups(log: DataFrame, k: int = 5) -> DataFrame:
+def suggest_groups(log: DataFrame, k: int = 5, busy_groups: int = 100) -> DataFrame:
     """The ``k`` groups with most of a user's contacts as current members, ties by smaller group.
 
-    Groups that the user ever joined or created are left out.  Contacts are
-    counted per user and group before anything is ranked, and only the best ``k``
-    of each task reach the final ranking.
+    Groups that the user ever joined or created are left out.  A contact in more
+    than ``busy_groups`` groups, such as a bot, would bring all of them to each of
+    its own contacts.  Users with the same busy contacts share one ranking of those
+    contacts' groups instead; each takes only as many of its first places as can matter.
     """
     members = current_membership(log).where("is_member").select("group_id", F.col("user_id").alias("contact"))
     joined = valid_events(log, need_time=False).where(F.col("event").isin(*JOINS)).select(*PAIR).distinct()
-    shared = contacts(log).join(members, "contact").groupBy(*PAIR).agg(F.count(F.lit(1)).alias("member_contacts"))
+    links = contacts(log)
+    busy = members.groupBy("contact").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_groups).select("contact")
+    usual = links.join(members.join(busy, "contact", "left_anti"), "contact").groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
+
+    circles = links.join(busy, "contact").groupBy("user_id").agg(F.array_sort(F.collect_set("contact")).alias("circle"))
+    by_busy = Window.partitionBy("circle").orderBy(F.desc("busy"), "group_id")
+    ranking = (
+        circles.select("circle").distinct().select("circle", F.explode("circle").alias("contact")).join(members, "contact")
+        .groupBy("circle", "group_id").agg(F.count(F.lit(1)).alias("busy"))
+        .withColumn("place", F.row_number().over(by_busy))
+    )
+    both = usual.join(circles, "user_id").join(ranking, ["circle", "group_id"]).select(*PAIR, "busy")
+    # Beyond these places, k groups are left even if the user's own groups and usual candidates hold all others.
+    passed = usual.select("user_id").unionByName(joined.select("user_id")).join(circles, "user_id", "left_semi").groupBy(
+        "user_id").agg(F.count(F.lit(1)).cast("int").alias("_passed"))
+    places = F.sequence(F.lit(1), F.lit(k) + F.coalesce("_passed", F.lit(0)))
+    first = circles.join(passed, "user_id", "left").select("user_id", "circle", F.explode(places).alias("place")).join(
+        ranking, ["circle", "place"]).select(*PAIR, "busy")
+
+    shared = (
+        usual.withColumn("busy", F.lit(0).cast("long"))
+        .unionByName(both.unionByName(first).withColumn("n", F.lit(0).cast("long")))
+        .groupBy(*PAIR).agg((F.sum("n") + F.max("busy")).alias("member_contacts"))
+    )
     best = Window.partitionBy("user_id").orderBy(F.desc("member_contacts"), "group_id")
     return (
         shared.join(joined, PAIR, "left_anti")
