@@ -118,19 +118,15 @@ def duration_days(start: str, end: str) -> Column:
 def spells(log: DataFrame) -> DataFrame:
     """Membership spells: from a join while outside to the next leave (NULL while open)."""
     ev = valid_events(log).select(*PAIR, "event", "datetime").distinct()
-    seq = sequenced(ev)
     is_join = F.col("event").isin(*JOINS)
     starts = is_join & (F.col("_prev").isNull() | (F.col("_prev") == "leave"))
     ends = (F.col("event") == "leave") & F.col("_prev").isin(*JOINS)
-    w = Window.partitionBy(*PAIR).orderBy("datetime", "_rank").rowsBetween(Window.unboundedPreceding, 0)
-    marked = seq.withColumn("_spell", F.sum(starts.cast("int")).over(w)).where(starts | ends)
-    out = marked.groupBy(*PAIR, "_spell").agg(
-        F.min(F.when(starts, F.col("datetime"))).alias("spell_start"),
-        F.min(F.when(ends, F.col("datetime"))).alias("spell_end"),
-    )
-    return out.where(F.col("spell_start").isNotNull()).select(
-        *PAIR, "spell_start", "spell_end", duration_days("spell_start", "spell_end").alias("duration_days")
-    )
+    # Starts and ends of a pair alternate, so a start's next row is its end; both windows share one sort.
+    w = Window.partitionBy(*PAIR).orderBy("datetime", "_rank")
+    turns = sequenced(ev).where(starts | ends).withColumn("spell_end", F.lead("datetime").over(w))
+    return turns.where(is_join).select(
+        *PAIR, F.col("datetime").alias("spell_start"), "spell_end",
+    ).withColumn("duration_days", duration_days("spell_start", "spell_end"))
 
 
 def cumulative_members(spell_rows: DataFrame) -> DataFrame:
