@@ -1,6 +1,6 @@
 """Approximate aggregates with bounded memory: distinct counts, quantiles, heavy hitters, MinHash.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
+* Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``),
   merged from per-partition sketches, so a hot group costs no more than any other.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
 * Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), merged the same way.
@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, item: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``item`` per ``group`` (relative standard deviation ``rsd``)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(item, rsd).cast("double").alias("estimate"))
+    """HyperLogLog estimate of distinct ``item`` per ``group`` (relative standard deviation ``rsd`` at most).
+
+    A sketch starts as a short list of hashes and reaches its full size only in
+    a large group, so memory follows the rows, not the number of groups.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
+    return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(item, size)).cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, col: str, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
