@@ -121,3 +121,10 @@ def test_rolling_authors_in_any_order_of_loads(spark):
     exact = _exact_rolling((g, ts.date(), u) for _, g, u, ts in rows)
     got = {(r[0], r[1]): r[2] for r in rolling.rolling_authors(store).collect()}
     assert set(got) == set(exact) and max(abs(got[k] - n) / n for k, n in exact.items()) <= 0.05
+
+
+def test_small_groups_are_counted_by_short_sketches(spark):
+    # A sketch that holds its items one by one misses none; one of full size would take two of a hundred as equal now and then.
+    rows = spark.range(30_000).select((F.col("id") % 300).alias("g"), F.col("id").alias("x"))
+    found = sk.approx_distinct_per_group(rows.unionByName(rows), "g", "x")
+    assert found.count() == 300 and found.where("estimate != 100").count() == 0
