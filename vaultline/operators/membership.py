@@ -9,6 +9,8 @@ question here reduces to comparing an event with the previous one of its pair
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,24 +194,24 @@ def monthly_engagement(spell_rows: DataFrame, messages: DataFrame, as_of) -> Dat
 
     A member is active in every month their spell overlaps (open spells run to
     ``as_of``); a posting member is an active member who wrote in the group that
-    month (``messages``: ``group_id, user_id, message_ts``).  Everything is keyed
-    by (group, month) or (group, user, month), so a hot group is counted by many
-    tasks before the final per-group sums.
+    month (``messages``: ``group_id, user_id, message_ts``).  Months are written out
+    only where they are counted, and messages are compared with whole spells, so
+    what moves follows the spells and messages, not the months between.
     """
-    end = F.coalesce(F.col("spell_end"), ts_literal(as_of))
-    months = F.sequence(F.trunc("spell_start", "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
-    active = spell_rows.select(*PAIR, F.explode(months).alias("month")).distinct()
+    first, last = F.trunc("spell_start", "month"), F.trunc(F.coalesce(F.col("spell_end"), ts_literal(as_of)), "month")
+    earlier = F.lag("_last").over(Window.partitionBy(*PAIR).orderBy("spell_start"))
+    ranges = spell_rows.select(*PAIR, "spell_start", first.alias("_first"), last.alias("_last"))
+    # A member who left and came back in one month counts once in it.
+    fresh = ranges.withColumn("_from", F.greatest("_first", F.add_months(earlier, 1))).where(F.col("_from") <= F.col("_last"))
+    months = F.sequence("_from", "_last", F.expr("INTERVAL 1 MONTH"))
     posted = messages.select(*PAIR, F.trunc("message_ts", "month").alias("month")).distinct()
-    flagged = active.join(posted.withColumn("_posted", F.lit(True)), [*PAIR, "month"], "left")
-    members = flagged.groupBy("group_id", "month").agg(
-        F.count(F.lit(1)).alias("active_members"), F.count("_posted").alias("posting_members"))
-    joins = spell_rows.groupBy("group_id", F.trunc("spell_start", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("joins"))
-    leaves = spell_rows.where(F.col("spell_end").isNotNull()).groupBy(
-        "group_id", F.trunc("spell_end", "month").alias("month")).agg(F.count(F.lit(1)).alias("leaves"))
-    out = (
-        members.join(joins, ["group_id", "month"], "left")
-        .join(leaves, ["group_id", "month"], "left")
-        .fillna(0, ["joins", "leaves"])
-    )
+    posting = posted.join(fresh.select(*PAIR, "_from", "_last"), PAIR).where(F.col("month").between(F.col("_from"), F.col("_last")))
+    parts = {
+        "active_members": fresh.select("group_id", F.explode(months).alias("month")),
+        "posting_members": posting.select("group_id", "month"),
+        "joins": ranges.select("group_id", F.col("_first").alias("month")),
+        "leaves": spell_rows.where(F.col("spell_end").isNotNull()).select("group_id", F.trunc("spell_end", "month").alias("month")),
+    }
+    rows = [df.select("*", *[F.lit(int(c == name)).alias(c) for c in parts]) for name, df in parts.items()]
+    out = reduce(DataFrame.unionByName, rows).groupBy("group_id", "month").agg(*[F.sum(c).alias(c) for c in parts])
     return out.withColumn("posting_share", rounded_percent("posting_members", "active_members"))
