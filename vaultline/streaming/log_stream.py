@@ -15,6 +15,7 @@ from vaultline.operators import vault
 from vaultline.operators.staging import LOG_COLUMNS, STAGING_COLUMNS, clean_events, staged, ts_literal
 from vaultline.plans.staging import lateness_days
 from vaultline.session import is_missing_path
+from vaultline.sources.buckets import BUCKETS, BucketedTable
 from vaultline.streaming.sinks import BatchTable, run_to_end
 
 LOG_SCHEMA = (
@@ -143,25 +144,30 @@ def hourly_activity_stream(spark: SparkSession, stream: DataFrame, root: str,
 
 
 class VaultStream:
-    """Link, satellite and member counts kept current from the streamed log."""
+    """Link, satellite and member counts kept current from the streamed log.
 
-    def __init__(self, spark: SparkSession, root: str, h_users: DataFrame, h_groups: DataFrame):
+    Link and satellite are stored in buckets by the link key, so a batch is moved to
+    what is stored, and what is stored never moves.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, h_users: DataFrame, h_groups: DataFrame, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.h_users, self.h_groups = h_users, h_groups
-        self.link = BatchTable(spark, f"{self.root}/link", vault.LINK_SCHEMA)
-        self.satellite = BatchTable(spark, f"{self.root}/satellite", vault.SATELLITE_SCHEMA)
+        self.link = BucketedTable(spark, f"{self.root}/link", vault.LINK_SCHEMA, vault.LINK_KEY, buckets)
+        self.satellite = BucketedTable(spark, f"{self.root}/satellite", vault.SATELLITE_SCHEMA, vault.LINK_KEY, buckets)
         self.counts = BatchTable(spark, f"{self.root}/member_counts", COUNTS_SCHEMA)
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
+        load = f"batch-{batch_id}"
         staging = staged(batch).select(*STAGING_COLUMNS)
-        new_link = vault.link_by_load(staging, self.h_users, self.h_groups, self.link.read(exclude=batch_id))
-        self.link.write(new_link, batch_id)
+        new_link = vault.link_by_load(staging, self.h_users, self.h_groups, self.link.read(exclude_load=load))
+        self.link.write(new_link, load)
         link = self.link.read()
         new_sat = vault.satellite_by_load(staging, self.h_users, self.h_groups, link,
-                                          self.satellite.read(exclude=batch_id))
-        self.satellite.write(new_sat, batch_id)
-        touched = self.spark.read.parquet(f"{self.link.path}/batch_id={batch_id}").select("hk_group_id").distinct()
+                                          self.satellite.read(exclude_load=load))
+        self.satellite.write(new_sat, load)
+        touched = self.link.read(only_load=load).select("hk_group_id").distinct()
         counts = link.join(touched, "hk_group_id", "left_semi").groupBy("hk_group_id").agg(
             F.count(F.lit(1)).alias("members"), F.max("load_dt").alias("updated_at"))
         self.counts.write(counts, batch_id)
