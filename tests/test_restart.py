@@ -78,3 +78,20 @@ def test_load_in_two_parts_keeps_repeated_events(spark):
     for number, batch in enumerate((part, part, again)):
         stream.step(batch, number)
     assert [r.load_dt for r in stream.satellite.read().collect()] == [night, night]
+
+
+def test_stored_rows_stay_where_they_are(spark):
+    # Made-up events: a batch is moved to the buckets of the stored link; the link is only read.
+    schema = ("group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz, "
+              "load_dt timestamp_ntz, load_src string")
+    night = datetime.datetime(2023, 1, 2)
+    batch = spark.createDataFrame([(1, 2, None, "add", night, night, "s3")], schema)
+    hub = lambda name, key: spark.createDataFrame([(key, 10 * key)], f"{name}_id long, hk_{name}_id long")
+    stream = ls.VaultStream(spark, tempfile.mkdtemp(prefix="buckets-"), hub("user", 2), hub("group", 1), buckets=3)
+    for number in (0, 1, 1):
+        stream.step(batch, number)
+    # The repeated batch replaces itself; the load's other part keeps its copy of the event.
+    assert (stream.link.read().count(), stream.satellite.read().count()) == (1, 2)
+    for table in (stream.link, stream.satellite):
+        plan = table.read().groupBy("hk_l_user_group_activity").count()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
