@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.conftest import bag
 from vaultline.operators import vault
 from vaultline.plans.common import RUN_TIME, staging_of, tables
 from vaultline.sources.buckets import BucketedTable
+from vaultline.streaming.log_stream import VaultStream
 
 
 @pytest.fixture
@@ -61,3 +64,41 @@ def test_a_load_written_again_replaces_itself(spark):
     again = BucketedTable(spark, path, "k long, v string", "k", buckets=4)
     assert bag(again.read().collect()) == bag([(0, "x"), (1, "y"), (0, "d")])
     assert bag(again.read(exclude_load="one").collect()) == [(0, "d")]
+
+
+LOG_SCHEMA = ("group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz, "
+              "load_dt timestamp_ntz, load_src string")
+
+
+def made_up_hubs(spark):
+    """Hubs of users 1 to 9 and groups 1 to 3, made up for the test."""
+    hub = lambda name, n: spark.createDataFrame([(i, 10 * i, dt.datetime(2022, 1, 1)) for i in range(1, n + 1)],
+                                                f"{name}_id long, hk_{name}_id long, load_dt timestamp_ntz")
+    return hub("user", 9), hub("group", 3)
+
+
+def made_up_load(spark, night, *joins):
+    """One night's log in which each (group, user) of ``joins`` is added, made up for the test."""
+    at = dt.datetime(2023, 1, night)
+    return spark.createDataFrame([(g, u, None, "add", at, at, "s3") for g, u in joins], LOG_SCHEMA)
+
+
+def record_plans(monkeypatch, table):
+    """The plans of all rows that are written through ``table`` from now on."""
+    plans, write = [], table.write
+
+    def recorded(*args):
+        plans.extend(x._jdf.queryExecution().executedPlan().toString() for x in args if isinstance(x, DataFrame))
+        return write(*args)
+
+    monkeypatch.setattr(table, "write", recorded)
+    return plans
+
+
+def test_a_streamed_batch_is_moved_to_the_buckets_once(spark, no_broadcast, monkeypatch):
+    stream = VaultStream(spark, tempfile.mkdtemp(prefix="buckets-") + "/vault", *made_up_hubs(spark), buckets=3)
+    plans = [record_plans(monkeypatch, table) for table in (stream.link, stream.satellite)]
+    stream.step(made_up_load(spark, 1, (1, 1), (1, 2)), 0)
+    stream.step(made_up_load(spark, 2, (1, 2), (2, 3)), 1)
+    assert stream.link.read().count() == 3 and stream.satellite.read().count() == 4
+    assert [len(x) for x in plans] == [2, 2] and not any("Exchange" in p for x in plans for p in x)

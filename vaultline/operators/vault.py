@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key
-from vaultline.operators.skew import salted_lookup
+from vaultline.operators.skew import counted_lookup, salted_lookup
 from vaultline.operators.staging import with_lineage
 from vaultline.sources.buckets import BUCKETS, BucketedTable
 
@@ -35,6 +35,10 @@ SATELLITE_SCHEMA = (
     "hk_l_user_group_activity bigint, user_id_from bigint, event string, event_dt timestamp_ntz, "
     "load_dt timestamp_ntz, load_src string"
 )
+KEYED_SCHEMA = (
+    "hk_l_user_group_activity bigint, hk_user_id bigint, hk_group_id bigint, user_id_from bigint, event string, "
+    "event_dt timestamp_ntz, load_dt timestamp_ntz"
+)
 JOIN_EVENTS = ("add", "create")
 
 
@@ -212,6 +216,17 @@ class VaultStore:
         return self.history.read(only_load=load)
 
 
+def keyed_rows(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
+    """Every staged row whose user and group are known, with both hub keys and the link key (``KEYED_SCHEMA``).
+
+    Rows move once, to their users; the groups, which are few, come to them.
+    """
+    rows = staging.select("group_id", "user_id", "user_id_from", "event", F.col("datetime").alias("event_dt"), "load_dt")
+    rows = counted_lookup(rows, group_hub(h_groups), ["group_id"], ["user_id"]).drop("group_id").join(user_hub(h_users), "user_id")
+    return rows.select(hash_key("hk_user_id", "hk_group_id").alias(LINK_KEY), "hk_user_id", "hk_group_id",
+                       "user_id_from", "event", "event_dt", "load_dt")
+
+
 def link_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, existing: DataFrame | None,
                  load_src: str = "s3") -> DataFrame:
     """Link rows for a run of several nightly loads at once, as if loaded one by one.
@@ -226,8 +241,12 @@ def link_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, ex
         .agg(F.min("load_dt").alias("load_dt"))
     )
     keyed = pair_hub_keys(firsts, h_users, h_groups)
-    rows = keyed.groupBy("hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt")).withColumn(
-        LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
+    return new_links(keyed.withColumn(LINK_KEY, hash_key("hk_user_id", "hk_group_id")), existing, load_src)
+
+
+def new_links(joins: DataFrame, existing: DataFrame | None, load_src: str = "s3") -> DataFrame:
+    """Link rows of the pairs in ``joins`` (keyed rows of qualifying events) that are not in ``existing``."""
+    rows = joins.groupBy(LINK_KEY, "hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt"))
     if existing is not None:
         rows = rows.join(*_same_link(rows, existing), "left_anti")
     return rows.select(LINK_KEY, "hk_user_id", "hk_group_id", "load_dt", F.lit(load_src).alias("load_src"))
@@ -249,11 +268,19 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
         LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
     linked = _same_link(pairs, link, F.col("load_dt").alias("_linked_at"))
     keys = pairs.join(*linked).select("user_id", "group_id", LINK_KEY, "_linked_at")
-    rows = (
-        staging.join(keys, ["user_id", "group_id"])
-        .where(F.col("load_dt") >= F.col("_linked_at"))
-        .select(LINK_KEY, "user_id_from", "event", F.col("datetime").alias("event_dt"), "load_dt")
-    )
+    rows = staging.join(keys, ["user_id", "group_id"]).withColumnRenamed("datetime", "event_dt")
+    return _new_history(rows, existing, load_src)
+
+
+def history_of_keyed(keyed: DataFrame, link: DataFrame, existing: DataFrame | None, load_src: str = "s3") -> DataFrame:
+    """``satellite_by_load`` for rows that have their keys already (see ``keyed_rows``)."""
+    linked = _same_link(keyed, link, F.col("load_dt").alias("_linked_at"))
+    return _new_history(keyed.join(*linked), existing, load_src)
+
+
+def _new_history(rows: DataFrame, existing: DataFrame | None, load_src: str) -> DataFrame:
+    """Satellite rows of keyed rows that came with or after the load that linked their pair (``_linked_at``)."""
+    rows = rows.where(F.col("load_dt") >= F.col("_linked_at")).select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt")
     rows = not_stored_before(rows, existing)
     return rows.select(LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src"))
 

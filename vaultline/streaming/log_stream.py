@@ -146,14 +146,15 @@ def hourly_activity_stream(spark: SparkSession, stream: DataFrame, root: str,
 class VaultStream:
     """Link, satellite and member counts kept current from the streamed log.
 
-    Link and satellite are stored in buckets by the link key, so a batch is moved to
-    what is stored, and what is stored never moves.
+    Link and satellite are stored in buckets by the link key.  A batch gets its keys and is
+    moved to those buckets once (``arrived``); both loads then work where the rows lie.
     """
 
     def __init__(self, spark: SparkSession, root: str, h_users: DataFrame, h_groups: DataFrame, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.h_users, self.h_groups = h_users, h_groups
+        self.arrived = BucketedTable(spark, f"{self.root}/arrived", vault.KEYED_SCHEMA, vault.LINK_KEY, buckets)
         self.link = BucketedTable(spark, f"{self.root}/link", vault.LINK_SCHEMA, vault.LINK_KEY, buckets)
         self.satellite = BucketedTable(spark, f"{self.root}/satellite", vault.SATELLITE_SCHEMA, vault.LINK_KEY, buckets)
         self.counts = BatchTable(spark, f"{self.root}/member_counts", COUNTS_SCHEMA)
@@ -161,12 +162,12 @@ class VaultStream:
     def step(self, batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
         staging = staged(batch).select(*STAGING_COLUMNS)
-        new_link = vault.link_by_load(staging, self.h_users, self.h_groups, self.link.read(exclude_load=load))
-        self.link.write(new_link, load)
+        self.arrived.write(vault.keyed_rows(staging, self.h_users, self.h_groups), load)
+        arrived = self.arrived.read(only_load=load)
+        joins = arrived.where(F.col("event").isin(*vault.JOIN_EVENTS))
+        self.link.write(vault.new_links(joins, self.link.read(exclude_load=load)), load)
+        self.satellite.write(vault.history_of_keyed(arrived, self.link.read(), self.satellite.read(exclude_load=load)), load)
         link = self.link.read()
-        new_sat = vault.satellite_by_load(staging, self.h_users, self.h_groups, link,
-                                          self.satellite.read(exclude_load=load))
-        self.satellite.write(new_sat, load)
         touched = self.link.read(only_load=load).select("hk_group_id").distinct()
         counts = link.join(touched, "hk_group_id", "left_semi").groupBy("hk_group_id").agg(
             F.count(F.lit(1)).alias("members"), F.max("load_dt").alias("updated_at"))
