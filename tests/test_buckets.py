@@ -102,3 +102,15 @@ def test_a_streamed_batch_is_moved_to_the_buckets_once(spark, no_broadcast, monk
     stream.step(made_up_load(spark, 2, (1, 2), (2, 3)), 1)
     assert stream.link.read().count() == 3 and stream.satellite.read().count() == 4
     assert [len(x) for x in plans] == [2, 2] and not any("Exchange" in p for x in plans for p in x)
+
+
+def test_member_counts_read_only_the_new_links(spark, monkeypatch):
+    stream = VaultStream(spark, tempfile.mkdtemp(prefix="buckets-") + "/vault", *made_up_hubs(spark), buckets=3)
+    plans = record_plans(monkeypatch, stream.counts)
+    stream.step(made_up_load(spark, 1, (1, 1), (1, 2), (3, 1)), 0)
+    for _ in range(2):  # the second batch is repeated, as after a stop
+        stream.step(made_up_load(spark, 2, (1, 2), (1, 3), (2, 3)), 1)
+    first, second = dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2)
+    assert bag(stream.counts.latest(["hk_group_id"]).collect()) == bag([(10, 3, second), (20, 1, second), (30, 1, first)])
+    scans = [line for line in plans[-1].splitlines() if f"default.{stream.link.name}" in line]
+    assert scans and all("= batch-1)" in line for line in scans)

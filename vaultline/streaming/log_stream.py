@@ -148,6 +148,7 @@ class VaultStream:
 
     Link and satellite are stored in buckets by the link key.  A batch gets its keys and is
     moved to those buckets once (``arrived``); both loads then work where the rows lie.
+    Member counts are the stored ones plus the batch's new links.
     """
 
     def __init__(self, spark: SparkSession, root: str, h_users: DataFrame, h_groups: DataFrame, buckets: int = BUCKETS):
@@ -167,11 +168,11 @@ class VaultStream:
         joins = arrived.where(F.col("event").isin(*vault.JOIN_EVENTS))
         self.link.write(vault.new_links(joins, self.link.read(exclude_load=load)), load)
         self.satellite.write(vault.history_of_keyed(arrived, self.link.read(), self.satellite.read(exclude_load=load)), load)
-        link = self.link.read()
-        touched = self.link.read(only_load=load).select("hk_group_id").distinct()
-        counts = link.join(touched, "hk_group_id", "left_semi").groupBy("hk_group_id").agg(
+        new = self.link.read(only_load=load).groupBy("hk_group_id").agg(
             F.count(F.lit(1)).alias("members"), F.max("load_dt").alias("updated_at"))
-        self.counts.write(counts, batch_id)
+        before = self.counts.latest(["hk_group_id"], exclude=batch_id).join(new, "hk_group_id", "left_semi")
+        self.counts.write(new.unionByName(before).groupBy("hk_group_id").agg(
+            F.sum("members").alias("members"), F.max("updated_at").alias("updated_at")), batch_id)
 
     def run(self, stream: DataFrame) -> None:
         run_to_end(_start(stream, self.step, f"{self.root}/_checkpoint"))
