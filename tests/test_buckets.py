@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.conftest import bag
-from vaultline.operators import vault
+from vaultline.operators import replay, vault
 from vaultline.plans.common import RUN_TIME, staging_of, tables
 from vaultline.sources.buckets import BucketedTable
 from vaultline.streaming.log_stream import VaultStream
@@ -114,3 +114,12 @@ def test_member_counts_read_only_the_new_links(spark, monkeypatch):
     assert bag(stream.counts.latest(["hk_group_id"]).collect()) == bag([(10, 3, second), (20, 1, second), (30, 1, first)])
     scans = [line for line in plans[-1].splitlines() if f"default.{stream.link.name}" in line]
     assert scans and all("= batch-1)" in line for line in scans)
+
+
+def test_replayed_loads_do_not_move_what_is_stored(spark, no_broadcast, monkeypatch):
+    store = replay.replay_store(spark, tempfile.mkdtemp(prefix="buckets-") + "/replay")
+    plans = record_plans(monkeypatch, store)
+    log = made_up_load(spark, 1, (1, 1), (1, 2)).unionByName(made_up_load(spark, 2, (1, 2), (2, 3), (2, 99)))
+    replay.replay_loads(store, log, *made_up_hubs(spark))
+    assert (store.read("link").count(), store.read("satellite").count(), store.latest("waiting").count()) == (3, 4, 1)
+    assert len(plans) == 6 and not any("Exchange" in p for p in plans[3:])  # link, satellite and waiting rows of the second load

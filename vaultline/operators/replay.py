@@ -9,23 +9,27 @@ stopped load is repeated without losing or repeating a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key
 from vaultline.operators import vault
-from vaultline.operators.skew import salted_lookup
+from vaultline.operators.skew import counted_lookup
 from vaultline.operators.staging import STAGING_COLUMNS, STAGING_SCHEMA, load_id, staged, ts_literal
 from vaultline.session import ensure_checkpoint_dir
+from vaultline.sources.buckets import BUCKETS, BucketedTable
 from vaultline.sources.runs import RunStore, StoredTable
 
 PAIR = ["user_id", "group_id"]
+ARRIVED_SCHEMA = (
+    f"{vault.LINK_KEY} bigint, hk_user_id bigint, hk_group_id bigint, known_since timestamp_ntz, {STAGING_SCHEMA}"
+)
 
 
 def replay_store(spark: SparkSession, root: str) -> RunStore:
     return RunStore(spark, root, {
-        "link": StoredTable(vault.LINK_SCHEMA, vault.LINK_KEY),
-        "satellite": StoredTable(vault.SATELLITE_SCHEMA, vault.LINK_KEY),
+        "link": StoredTable(vault.LINK_SCHEMA, vault.LINK_KEY, BUCKETS),
+        "satellite": StoredTable(vault.SATELLITE_SCHEMA, vault.LINK_KEY, BUCKETS),
         "waiting": StoredTable(STAGING_SCHEMA),
     })
 
@@ -36,41 +40,54 @@ def known_since(hub: DataFrame, key: str, hash_key: str) -> DataFrame:
     return first.select(key, F.col(f"_first.{hash_key}").alias(hash_key), F.col("_first.load_dt").alias(f"{key}_since"))
 
 
-def pair_states(rows: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame, loads: list) -> DataFrame:
-    """Both hub keys of every pair in ``rows`` and the load that links it: ``linked_at`` (NULL: not yet), ``is_new``.
+def keyed_rows(rows: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
+    """Staged rows with both hub keys, the link key, and the time since when both hubs know the pair (NULL: never).
+
+    Rows of unknown ids get a key of their own ids in place of the link key, which spreads them.
+    """
+    groups = known_since(h_groups, "group_id", "hk_group_id")
+    found = counted_lookup(rows, groups, ["group_id"], ["user_id"], how="left").join(
+        known_since(h_users, "user_id", "hk_user_id"), "user_id", "left")
+    known = F.col("hk_user_id").isNotNull() & F.col("hk_group_id").isNotNull()
+    key = F.when(known, hash_key("hk_user_id", "hk_group_id")).otherwise(F.xxhash64(*PAIR))
+    return found.select(key.alias(vault.LINK_KEY), "hk_user_id", "hk_group_id",
+                        F.when(known, F.greatest("user_id_since", "group_id_since")).alias("known_since"), *STAGING_COLUMNS)
+
+
+def with_linking_load(rows: DataFrame, link: DataFrame, loads: list) -> DataFrame:
+    """Keyed rows with the load that links their pair: ``linked_at`` (NULL: not yet), and whether it ``is_new``.
 
     ``loads`` are the load times of this run in order.
     """
     joins = F.when(F.col("event").isin(*vault.JOIN_EVENTS), F.col("load_dt"))
-    pairs = rows.groupBy(*PAIR).agg(F.min(joins).alias("_joined"))
-    known = pairs.join(known_since(h_users, "user_id", "hk_user_id"), "user_id", "left").transform(
-        lambda df: salted_lookup(df, known_since(h_groups, "group_id", "hk_group_id"), ["group_id"], ["user_id"], how="left"))
-    stored = link.select("hk_user_id", "hk_group_id", F.col("load_dt").alias("_linked"))
-    ready = F.greatest("_joined", "user_id_since", "group_id_since")
-    can_link = F.col("_joined").isNotNull() & F.col("user_id_since").isNotNull() & F.col("group_id_since").isNotNull()
+    rows = rows.withColumn("_joined", F.min(joins).over(Window.partitionBy(vault.LINK_KEY, *PAIR)))
+    can_link = F.col("_joined").isNotNull() & F.col("known_since").isNotNull()
+    ready = F.greatest("_joined", "known_since")
     first_load = F.array_min(F.filter(F.array(*[ts_literal(x) for x in loads]), lambda x: x >= ready))
-    return known.join(stored, ["hk_user_id", "hk_group_id"], "left").select(
-        *PAIR, "hk_user_id", "hk_group_id", F.coalesce("_linked", F.when(can_link, first_load)).alias("linked_at"),
-        F.col("_linked").isNull().alias("is_new"))
+    return rows.join(*vault.same_link(rows, link, F.col("load_dt").alias("_linked")), "left").select(
+        rows["*"], F.coalesce("_linked", F.when(can_link, first_load)).alias("linked_at"), F.col("_linked").isNull().alias("is_new"))
 
 
 def load_run(store: RunStore, delivery: DataFrame, h_users: DataFrame, h_groups: DataFrame, loads: list,
              load_src: str = "s3") -> None:
-    """Load one run of nightly deliveries, each row as its own load would store it, and record it."""
+    """Load one run of nightly deliveries, each row as its own load would store it, and record it.
+
+    The run's rows are moved to the buckets of link and satellite once; all else happens where they lie.
+    """
     run = load_id(loads[0])
     rows = store.latest("waiting").unionByName(staged(delivery).select(*STAGING_COLUMNS))
-    states = pair_states(rows, h_users, h_groups, store.read("link"), loads).checkpoint()
-    key = hash_key("hk_user_id", "hk_group_id").alias(vault.LINK_KEY)
-    new = states.where(F.col("is_new") & F.col("linked_at").isNotNull())
-    store.write(run, "link", new.select(
-        key, "hk_user_id", "hk_group_id", F.col("linked_at").alias("load_dt"), F.lit(load_src).alias("load_src")).distinct())
-    linked = states.where(F.col("linked_at").isNotNull()).select(*PAIR, key, "linked_at")
-    history = rows.join(linked, PAIR).select(
+    arrived = BucketedTable(store.spark, f"{store.root}/arrived", ARRIVED_SCHEMA, vault.LINK_KEY)
+    arrived.write(keyed_rows(rows, h_users, h_groups), run)
+    rows = with_linking_load(arrived.read(only_load=run), store.read("link"), loads)
+    linked = rows.where(F.col("linked_at").isNotNull())
+    new = linked.where("is_new").groupBy(vault.LINK_KEY, "hk_user_id", "hk_group_id").agg(F.min("linked_at").alias("load_dt"))
+    store.write(run, "link", new.withColumn("load_src", F.lit(load_src)))
+    history = linked.select(
         vault.LINK_KEY, "user_id_from", "event", F.col("datetime").alias("event_dt"),
         F.greatest("load_dt", "linked_at").alias("load_dt"))
     store.write(run, "satellite", vault.not_stored_before(history, store.read("satellite")).select(
         vault.LINK_KEY, "user_id_from", "event", "event_dt", "load_dt", F.lit(load_src).alias("load_src")))
-    store.write(run, "waiting", rows.join(linked, PAIR, "left_anti").select(*STAGING_COLUMNS))
+    store.write(run, "waiting", rows.where(F.col("linked_at").isNull()).select(*STAGING_COLUMNS))
     store.record(run, ["link", "satellite", "waiting"], note=load_id(loads[-1]))
 
 
@@ -92,10 +109,10 @@ def replay_loads(store: RunStore, log: DataFrame, h_users: DataFrame, h_groups:
 
 def waiting_report(store: RunStore, log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
     """Per pair that ever joined: its first load, the load that linked it, and how many of its rows had to wait."""
-    keys = known_since(h_users, "user_id", "hk_user_id").join(store.read("link"), "hk_user_id")
+    link = store.read("link").select("hk_user_id", "hk_group_id", F.col("load_dt").alias("linked_load_dt"))
     groups = known_since(h_groups, "group_id", "hk_group_id").select("group_id", "hk_group_id")
-    linked = salted_lookup(keys.select("user_id", "hk_group_id", "load_dt"), groups, ["hk_group_id"], ["user_id"]).select(
-        *PAIR, F.col("load_dt").alias("linked_load_dt"))
+    linked = counted_lookup(link, groups, ["hk_group_id"], ["hk_user_id"]).join(
+        known_since(h_users, "user_id", "hk_user_id"), "hk_user_id").select(*PAIR, "linked_load_dt")
     joins = F.when(F.col("event").isin(*vault.JOIN_EVENTS), F.col("load_dt"))
     early = F.col("linked_load_dt").isNull() | (F.col("load_dt") < F.col("linked_load_dt"))
     return (

@@ -84,7 +84,7 @@ def link_delta(
     """Link rows to append: qualifying pairs not in ``existing``, stamped with the load."""
     rows = link_candidates(staging, h_users, h_groups)
     if existing is not None:
-        rows = rows.join(*_same_link(rows, existing), "left_anti")
+        rows = rows.join(*same_link(rows, existing), "left_anti")
     return with_lineage(rows, load_dt, load_src).select(*LINK_COLUMNS)
 
 
@@ -97,7 +97,7 @@ def _equal_beside_key(a: Column, b: Column) -> Column:
     return a.between(b, b)
 
 
-def _same_link(rows: DataFrame, link: DataFrame, *more: Column) -> tuple[DataFrame, Column]:
+def same_link(rows: DataFrame, link: DataFrame, *more: Column) -> tuple[DataFrame, Column]:
     """The link's keys, renamed, with ``more`` columns, and the condition that joins them to ``rows`` by link key and pair."""
     stored = link.select(F.col(LINK_KEY).alias("_hk"), F.col("hk_user_id").alias("_u"), F.col("hk_group_id").alias("_g"), *more)
     same = (rows[LINK_KEY] == stored["_hk"]) & _equal_beside_key(rows["hk_user_id"], stored["_u"])
@@ -108,7 +108,7 @@ def link_key_map(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, li
     """(user_id, group_id) to link key, for every staged pair present in ``link``."""
     pairs = staging.select("user_id", "group_id").distinct()
     keyed = pair_hub_keys(pairs, h_users, h_groups).withColumn(LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
-    return keyed.join(*_same_link(keyed, link), "left_semi").select("user_id", "group_id", LINK_KEY)
+    return keyed.join(*same_link(keyed, link), "left_semi").select("user_id", "group_id", LINK_KEY)
 
 
 def satellite_rows(staging: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def new_links(joins: DataFrame, existing: DataFrame | None, load_src: str = "s3"
     """Link rows of the pairs in ``joins`` (keyed rows of qualifying events) that are not in ``existing``."""
     rows = joins.groupBy(LINK_KEY, "hk_user_id", "hk_group_id").agg(F.min("load_dt").alias("load_dt"))
     if existing is not None:
-        rows = rows.join(*_same_link(rows, existing), "left_anti")
+        rows = rows.join(*same_link(rows, existing), "left_anti")
     return rows.select(LINK_KEY, "hk_user_id", "hk_group_id", "load_dt", F.lit(load_src).alias("load_src"))
 
 
@@ -266,7 +266,7 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
     """
     pairs = pair_hub_keys(staging.select("user_id", "group_id").distinct(), h_users, h_groups).withColumn(
         LINK_KEY, hash_key("hk_user_id", "hk_group_id"))
-    linked = _same_link(pairs, link, F.col("load_dt").alias("_linked_at"))
+    linked = same_link(pairs, link, F.col("load_dt").alias("_linked_at"))
     keys = pairs.join(*linked).select("user_id", "group_id", LINK_KEY, "_linked_at")
     rows = staging.join(keys, ["user_id", "group_id"]).withColumnRenamed("datetime", "event_dt")
     return _new_history(rows, existing, load_src)
@@ -274,7 +274,7 @@ def satellite_by_load(staging: DataFrame, h_users: DataFrame, h_groups: DataFram
 
 def history_of_keyed(keyed: DataFrame, link: DataFrame, existing: DataFrame | None, load_src: str = "s3") -> DataFrame:
     """``satellite_by_load`` for rows that have their keys already (see ``keyed_rows``)."""
-    linked = _same_link(keyed, link, F.col("load_dt").alias("_linked_at"))
+    linked = same_link(keyed, link, F.col("load_dt").alias("_linked_at"))
     return _new_history(keyed.join(*linked), existing, load_src)
 
 
