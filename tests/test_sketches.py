@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import messages, rolling
 from vaultline.operators import reports as rep
 from vaultline.operators import sketches as sk
+from vaultline.operators.skew import join_in_parts
 from vaultline.plans import sketches
 from vaultline.plans.common import link_of, tables
 
@@ -128,3 +129,11 @@ def test_small_groups_are_counted_by_short_sketches(spark):
     rows = spark.range(30_000).select((F.col("id") % 300).alias("g"), F.col("id").alias("x"))
     found = sk.approx_distinct_per_group(rows.unionByName(rows), "g", "x")
     assert found.count() == 300 and found.where("estimate != 100").count() == 0
+
+
+def test_large_joins_are_cut_into_parts(spark):
+    a, b = spark.range(10_000).selectExpr("id AS k", "id AS x"), spark.range(5_000).selectExpr("id AS k", "-id AS y")
+    joined = join_in_parts(a, b, "k", rows_per_part=1_000)
+    sizes = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 15 and sum(sizes) == 5_000
+    assert join_in_parts(a, b, "k").count() == 5_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import reports as rep
 from vaultline.operators import rolling
 from vaultline.operators import sketches as sk
+from vaultline.operators.skew import join_in_parts
 from vaultline.plans.common import link_of, tables
 from vaultline.session import work_dir
 
@@ -22,8 +23,8 @@ def approx_members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_authors_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct message authors per group."""
     t = tables(spark, tables_dir)
-    pairs = t.l_groups_dialogs.select("hk_group_id", "hk_message_id").join(
-        t.l_user_message.select("hk_message_id", "hk_user_id"), "hk_message_id")
+    pairs = join_in_parts(t.l_groups_dialogs.select("hk_group_id", "hk_message_id"),
+                          t.l_user_message.select("hk_message_id", "hk_user_id"), "hk_message_id")
     return sk.approx_distinct_per_group(pairs, "hk_group_id", "hk_user_id").withColumnRenamed(
         "estimate", "authors_estimate")
 
